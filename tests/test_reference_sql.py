@@ -1,0 +1,30 @@
+"""Every job with reference SQL returns the same rows as DuckDB on the sample tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same_rows
+from varejo.jobs import audits, loads, steps
+from varejo.jobs.reference_sql import available, reference_sql
+
+
+def job(name):
+    for module in (steps, audits, loads):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+# The estimate is compared against exact counts in test_reports instead.
+APPROXIMATE = {"approx_distinct_skus_by_month"}
+
+
+@pytest.mark.parametrize("name", available())
+def test_matches_reference_sf001(spark, sf001, name):
+    assert_same_rows(job(name)(spark, sf001), sf001, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", available())
+def test_matches_reference_odd(spark, odd, name):
+    assert_same_rows(job(name)(spark, odd), odd, reference_sql(name))

@@ -51,9 +51,18 @@ def flag_known_descriptions(raw: DataFrame, brands: DataFrame) -> DataFrame:
     return joined.withColumn("match_unmatch", match_flag("_b_desc"))
 
 
+def enrich_batch(batch: DataFrame, stores: DataFrame, brands: DataFrame) -> DataFrame:
+    """Raw rows with every matching store's attributes and every matching brand map row."""
+    return flag_known_descriptions(enrich_with_stores(batch, stores), brands)
+
+
 def conform_batch(batch: DataFrame, stores: DataFrame, brands: DataFrame, feed: FeedConfig) -> DataFrame:
     """The batch's raw rows cleaned, typed and enriched into the 29 conformed columns."""
-    enriched = flag_known_descriptions(enrich_with_stores(batch, stores), brands)
+    return conformed_columns(enrich_batch(batch, stores, brands), feed)
+
+
+def conformed_columns(enriched: DataFrame, feed: FeedConfig) -> DataFrame:
+    """Project enriched raw rows onto the 29 conformed columns."""
     cols = {
         "geo": F.col("nom_geo"),
         "nom_comercial": F.col("nom_comercial"),
