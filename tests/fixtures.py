@@ -36,8 +36,18 @@ def _hist(month, sku, tax, batch="20180606-060000"):
     return tuple(row[c] for c in FACT_COLUMNS)
 
 
-def edge_tables(spark, extra_lines: dict[str, list[str]] | None = None, committed_through: str = "201805") -> str:
-    """Write the edge tables into a new folder and return it."""
+def edge_tables(
+    spark,
+    extra_lines: dict[str, list[str]] | None = None,
+    committed_through: str = "201805",
+    raw_batches: dict[str, list[str]] | None = None,
+    with_history: bool = True,
+    extra_products: list[tuple] | None = None,
+) -> str:
+    """Write the edge tables into a new folder and return it.
+
+    ``raw_batches`` maps batch ids to delivery lines already landed in the raw table.
+    """
     root = tempfile.mkdtemp(prefix="varejo-edge-")
     june = dt.date(2018, 6, 1)
     files = {FILE: LINES, **(extra_lines or {})}
@@ -45,8 +55,14 @@ def edge_tables(spark, extra_lines: dict[str, list[str]] | None = None, committe
         (f"landing/{name}", name, 1000, dt.datetime(2018, 7, 1)) for name in files
     ] + [("landing/notes.txt", "notes.txt", 10, dt.datetime(2018, 7, 1))]
     lines = [(name, i + 1, text) for name, texts in files.items() for i, text in enumerate(texts)]
+    raw_rows = []
+    for batch, texts in (raw_batches or {}).items():
+        for text in texts:
+            pieces = text.split(";")
+            pieces = [None if p == "\\N" else p for p in pieces] + [None] * (18 - len(pieces))
+            raw_rows.append(tuple(pieces[:18]) + (batch,))
     tables = {
-        "sellout_raw": [],
+        "sellout_raw": raw_rows,
         "feed_lines": lines,
         "delivery_files": listing,
         "load_log": [(FEED, "201805_AURORA_CNPJ.xlsx", committed_through, "20180606-060000")],
@@ -55,7 +71,7 @@ def edge_tables(spark, extra_lines: dict[str, list[str]] | None = None, committe
             (None, "ACME", "SOL", "1.5L", "LAGER", 5, "20170101-000000", "POSFEED"),
             (None, "ACME", "SOL", "1.5L", "LAGER", 7, "20170101-000000", "POSFEED"),
             (None, "OTHER CO", "X", "1L", "SOMETHING", 40, "20170101-000000", "OTHER"),
-        ],
+        ] + list(extra_products or []),
         "store_dim": [
             ("1234567000189", "SUDESTE", "SP-A", "C1", "DC ONE", "SP", "P1", "STORE ONE"),
             ("22222222000122", "SUDESTE", "MG-A", "C2", "DC TWO", " ", "P2", "STORE TWO"),
@@ -66,7 +82,7 @@ def edge_tables(spark, extra_lines: dict[str, list[str]] | None = None, committe
             _hist(dt.date(2018, 5, 1), "100", "01234567000189"),
             _hist(june, None, "22222222000122"),
             _hist(june, "999", "01234567000189"),
-        ],
+        ] if with_history else [],
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from varejo.config import FeedConfig
-from varejo.schemas import FEED_LINES_SCHEMA
+from varejo.schemas import FEED_LINES_SCHEMA, RAW_FIELDS
 from varejo.sources.delimited import parse_lines
 
 
+PARSED_SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{c} string" for c in RAW_FIELDS)
+
+
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """A streaming DataFrame of delivery lines from Parquet files under ``source``."""
     reader = spark.readStream.schema(FEED_LINES_SCHEMA)
@@ -56,4 +59,4 @@ def parse_available_lines(
     """Process every line not yet processed, wait for it, and return everything parsed so far."""
     query = start_line_parser(spark, source, sink, checkpoint, feed, available_now=True, glob=glob)
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    return spark.read.schema(PARSED_SCHEMA).parquet(sink)
