@@ -9,8 +9,9 @@ from varejo.functions.text import norm0
 from varejo.operators.history import history_key
 from varejo.schemas import BATCH_COL
 
-# Relative standard deviation of the distinct-count sketch: 2 sigma stays within 5%.
-SKU_SKETCH_RSD = 0.02
+# Relative standard deviation of the distinct-count sketch (HyperLogLog++ with 2^14 registers):
+# two standard deviations stay well within 5%, and small groups rarely see a register collision.
+SKU_SKETCH_RSD = 0.01
 
 
 def monthly_sellout_by_store(history: DataFrame) -> DataFrame:
