@@ -223,8 +223,9 @@ def stores_without_sales(stores: DataFrame, raw: DataFrame, load_log: DataFrame,
     """Store rows that no raw row of the feed's last committed month refers to."""
     committed = load_log.where((F.col("sourcefile") == feed) & F.col("semana_fim").rlike(PERIOD_PATTERN))
     last = committed.agg(F.max("semana_fim")).first()[0]
-    month_batches = committed.where(F.col("semana_fim") == F.lit(last)).select(F.col(BATCH_COL).alias("_batch")).distinct()
-    sold = raw.join(F.broadcast(month_batches), raw[BATCH_COL] == month_batches["_batch"], "left_semi")
+    # The batches of one month in the load log: a handful of ids, used as literals so the raw scan prunes.
+    month_batches = [r[0] for r in committed.where(F.col("semana_fim") == F.lit(last)).select(BATCH_COL).distinct().collect()]
+    sold = raw.where(F.col(BATCH_COL).isin(month_batches))
     tax_seen = sold.select(tax_number("cnpj").alias("_seen")).where(F.col("_seen").isNotNull()).distinct()
     keyed = stores.select("cnpj", "cod_pdv", "nom_fantasia", tax_number("cnpj").alias("_tax"))
     return lookup_join(keyed, tax_seen, [("_tax", "_seen")], how="left_anti").select("cnpj", "cod_pdv", "nom_fantasia")

@@ -1,11 +1,14 @@
 """Lookup joins of a large, possibly skewed table to a dimension.
 
 A dimension is broadcast only after a bounded count proves it is small
-(``limit(n + 1).count()`` reads at most n + 1 rows).  Beyond the bound the
-join shuffles, and the large side is salted so that one hot key - a flagship
+(``limit(n + 1).count()`` reads at most n + 1 rows).  A mid-sized dimension
+is joined with a salt: the large side gets a salt from a hash of the row and
+the dimension is copied once per salt value, so one hot key - a flagship
 store, a best-selling product - is spread over several tasks instead of one.
-The salt is a hash of the row, so a recomputed task sends every row to the
-same place again.
+Being a hash, the salt sends a recomputed row to the same place again.
+Beyond that size copying the dimension costs more than it saves, and the join
+is a plain shuffle join whose skewed partitions adaptive execution splits
+(``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 # Number of salt values a hot key is spread over when the dimension is too big to broadcast.
 DEFAULT_SALT_BUCKETS = 32
+# Dimensions up to this many rows are salted; larger ones use a plain shuffle join.
+DEFAULT_SALTED_ROWS = 20_000_000
 
 _SALT = "_lookup_salt"
 
@@ -36,6 +41,7 @@ def lookup_join(
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    max_salted_rows: int = DEFAULT_SALTED_ROWS,
 ) -> DataFrame:
     """Join ``big`` to ``dim`` where every (big column, dim column) pair is equal.
 
@@ -49,6 +55,11 @@ def lookup_join(
         if extra is not None:
             cond = cond & extra(big, dim)
         return big.join(F.broadcast(dim), cond, how)
+    if not has_at_most(dim, max_salted_rows):
+        cond = _equal(big, dim, keys)
+        if extra is not None:
+            cond = cond & extra(big, dim)
+        return big.join(dim, cond, how)
     salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
     salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
     cond = _equal(salted_big, salted_dim, keys) & (salted_big[_SALT] == salted_dim[_SALT])

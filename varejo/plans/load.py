@@ -91,16 +91,26 @@ def build_fact(wh: Warehouse, feed: FeedConfig, batch: str) -> DataFrame:
     return wh.stage(fact, f"{batch}/fact")
 
 
-def touched_months(history: DataFrame, fact: DataFrame, batch: str) -> list:
-    """Months the batch's fact covers plus months its earlier attempt wrote (a bounded list)."""
-    months = fact.select("semana2_data").union(history.where(F.col(BATCH_COL) == F.lit(batch)).select("semana2_data"))
-    return [r[0] for r in months.distinct().collect()]
+def touched_months(wh: Warehouse, fact: DataFrame, batch: str) -> list:
+    """Months the batch's fact covers plus those an earlier attempt of the batch staged.
+
+    The list is bounded by the calendar.  It is staged before history is
+    overwritten, so a retry rewrites every month an interrupted attempt may
+    have written, without scanning history for the batch's rows.
+    """
+    months = fact.select("semana2_data")
+    earlier = wh.staged(f"{batch}/history_months", "semana2_data date")
+    if earlier is not None:
+        months = months.union(earlier)
+    listed = [r[0] for r in months.distinct().collect()]
+    wh.stage(wh.spark.createDataFrame([(m,) for m in listed], "semana2_data date"), f"{batch}/history_months")
+    return listed
 
 
 def upsert_history(wh: Warehouse, fact: DataFrame, batch: str) -> None:
     """Recompute only the touched month partitions of history, stage them, then overwrite them."""
+    months = touched_months(wh, fact, batch)
     history = wh.read("sellout_hist")
-    months = touched_months(history, fact, batch)
     if not months:
         return
     dated = [m for m in months if m is not None]

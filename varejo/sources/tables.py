@@ -122,6 +122,13 @@ class Warehouse:
         self._writer(df, name).mode("overwrite").parquet(self.path(name))
         self._owned.add(name)
 
+    def staged(self, key: str, schema) -> DataFrame | None:
+        """A staged result written earlier under ``key`` (by this or an earlier attempt), or None."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/_staging/{key}")
+        except AnalysisException:
+            return None
+
     def stage(self, df: DataFrame, key: str) -> DataFrame:
         """Write ``df`` to the staging area under ``key`` and return the durable copy."""
         path = f"{self.root}/_staging/{key}"
