@@ -22,6 +22,7 @@ a failure at any point ends with the same tables as one clean run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -34,9 +35,10 @@ from varejo.operators.batches import batch_rows, due_period, files_for_period, o
 from varejo.operators.facts import build_sellout_fact, conform_batch
 from varejo.operators.history import upsert_sellout_history
 from varejo.operators.products import register_new_products
-from varejo.schemas import BATCH_COL, PUBLISH_COLUMNS
-from varejo.sources.delimited import land_lines
+from varejo.schemas import BATCH_COL, PUBLISH_COLUMNS, RAW_FIELDS
+from varejo.sources.delimited import land_lines, read_delimited
 from varejo.sources.tables import Warehouse
+from varejo.sources.workbooks import ingest_workbooks
 
 STEPS = ("register", "land", "products", "fact", "history", "publish", "commit")
 
@@ -66,13 +68,44 @@ def now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def land_delivery(wh: Warehouse, feed: FeedConfig, file_name: str, batch: str) -> DataFrame:
-    """Parse the file's lines into the batch's raw partition; other partitions are unchanged."""
-    rows = land_lines(wh.read("feed_lines"), file_name, batch, feed)
-    wh.overwrite_partitions(rows, "sellout_raw")
+@dataclass(frozen=True)
+class Delivery:
+    """A delivery file chosen for loading."""
+
+    period: str
+    file_name: str
+    path: str | None = None
+
+
+def land_rows(wh: Warehouse, rows: DataFrame, batch: str) -> DataFrame:
+    """Write raw rows (18 fields) as the batch's raw partition; other partitions are unchanged."""
+    wh.overwrite_partitions(rows.select(*RAW_FIELDS).withColumn(BATCH_COL, F.lit(batch)), "sellout_raw")
     return batch_rows(wh.read("sellout_raw"), batch)
 
 
+def land_delivery(wh: Warehouse, feed: FeedConfig, file_name: str, batch: str) -> DataFrame:
+    """Parse the file's lines from the line table into the batch's raw partition."""
+    return land_rows(wh, land_lines(wh.read("feed_lines"), file_name, batch, feed), batch)
+
+
+def land_from_lines(wh: Warehouse, feed: FeedConfig, delivery: Delivery, batch: str) -> DataFrame:
+    """Landing from the line table (the delivery's text form)."""
+    return land_delivery(wh, feed, delivery.file_name, batch)
+
+
+def land_from_workbook(wh: Warehouse, feed: FeedConfig, delivery: Delivery, batch: str, header_rows: int = 0) -> DataFrame:
+    """Landing by reading the delivery workbook at its listed path."""
+    return land_rows(wh, ingest_workbooks(wh.spark, delivery.path, feed, header_rows), batch)
+
+
+def land_from_text_file(wh: Warehouse, feed: FeedConfig, delivery: Delivery, batch: str) -> DataFrame:
+    """Landing by reading the delivery's text file at its listed path."""
+    return land_rows(wh, read_delimited(wh.spark, delivery.path, feed), batch)
+
+
+Lander = Callable[[Warehouse, FeedConfig, Delivery, str], DataFrame]
+
+
 def register_products(wh: Warehouse, feed: FeedConfig, batch: str) -> DataFrame:
     """Stage the batch's new products and append those whose keys the dimension lacks."""
     raw = batch_rows(wh.read("sellout_raw"), batch)
@@ -163,20 +196,22 @@ def run_batch_registration(wh: Warehouse, feed: FeedConfig, run_time: datetime |
 def run_batch(
     wh: Warehouse,
     feed: FeedConfig,
-    period: str,
-    file_name: str,
+    delivery: Delivery,
     run_time: datetime | None = None,
     resume: bool = True,
     commit_all: bool = True,
     stop_after: str | None = None,
+    lander: Lander = land_from_lines,
 ) -> LoadSummary | None:
     """Load one delivery file as a batch; return its summary, or None when stopped early.
 
     ``resume`` reuses an open pending batch of the same period; ``commit_all``
     commits every pending row (otherwise only this batch's).  ``stop_after``
     names the last step to run, leaving the batch pending (for example to
-    review the staged fact before it is published).
+    review the staged fact before it is published).  ``lander`` turns the
+    delivery into raw rows when the batch has none yet.
     """
+    period, file_name = delivery.period, delivery.file_name
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
     batch = open_batch(wh.read("pending_log"), feed.feed, period) if resume else None
@@ -189,7 +224,7 @@ def run_batch(
 
     raw = batch_rows(wh.read("sellout_raw"), batch)
     if raw.limit(1).count() == 0:
-        raw = land_delivery(wh, feed, file_name, batch)
+        raw = lander(wh, feed, delivery, batch)
     if stop_after == "land":
         return None
 
@@ -223,24 +258,33 @@ def run_batch(
     return summary
 
 
+def delivery_for(wh: Warehouse, feed: FeedConfig, period: str | None) -> Delivery | None:
+    """The accepted delivery file of a period, if the listing has one."""
+    if period is None:
+        return None
+    chosen = files_for_period(wh.read("delivery_files"), feed.file_token, period).collect()
+    return Delivery(period, chosen[0].file_name, chosen[0].path) if chosen else None
+
+
 def load_next_delivery(
     wh: Warehouse,
     feed: FeedConfig,
     run_time: datetime | None = None,
     start_period: str | None = None,
     stop_after: str | None = None,
+    lander: Lander = land_from_lines,
 ) -> LoadSummary | None:
     """Load the feed's next due delivery; None when no file is due."""
     period = due_period(wh.read("delivery_files"), wh.read("load_log"), feed.feed, feed.file_token, start_period)
-    if period is None:
-        return None
-    chosen = files_for_period(wh.read("delivery_files"), feed.file_token, period).collect()
-    if not chosen:
+    delivery = delivery_for(wh, feed, period)
+    if delivery is None:
         return None
-    return run_batch(wh, feed, period, chosen[0].file_name, run_time, stop_after=stop_after)
+    return run_batch(wh, feed, delivery, run_time, stop_after=stop_after, lander=lander)
 
 
-def catch_up_deliveries(wh: Warehouse, feed: FeedConfig, run_time: datetime | None = None) -> list[LoadSummary]:
+def catch_up_deliveries(
+    wh: Warehouse, feed: FeedConfig, run_time: datetime | None = None, lander: Lander = land_from_lines
+) -> list[LoadSummary]:
     """Load due deliveries one month at a time until a month has no file.
 
     Each round sees the tables the previous round committed; run times (and
@@ -249,27 +293,29 @@ def catch_up_deliveries(wh: Warehouse, feed: FeedConfig, run_time: datetime | No
     start = run_time or now()
     loaded: list[LoadSummary] = []
     while True:
-        summary = load_next_delivery(wh, feed, start + timedelta(seconds=len(loaded)))
+        summary = load_next_delivery(wh, feed, start + timedelta(seconds=len(loaded)), lander=lander)
         if summary is None:
             return loaded
         loaded.append(summary)
 
 
 def reload_period(
-    wh: Warehouse, feed: FeedConfig, period: str, run_time: datetime | None = None
+    wh: Warehouse, feed: FeedConfig, period: str, run_time: datetime | None = None, lander: Lander = land_from_lines
 ) -> LoadSummary | None:
     """Reload one month under a new batch id, whatever the committed log says.
 
     Restated history keys are replaced, the publish table gains the batch, and
     the committed log gains this batch's row only.
     """
-    chosen = files_for_period(wh.read("delivery_files"), feed.file_token, period).collect()
-    if not chosen:
+    delivery = delivery_for(wh, feed, period)
+    if delivery is None:
         return None
-    return run_batch(wh, feed, period, chosen[0].file_name, run_time, resume=False, commit_all=False)
+    return run_batch(wh, feed, delivery, run_time, resume=False, commit_all=False, lander=lander)
 
 
-def restart_failed_load(wh: Warehouse, feed: FeedConfig, run_time: datetime | None = None) -> LoadSummary | None:
+def restart_failed_load(
+    wh: Warehouse, feed: FeedConfig, run_time: datetime | None = None, lander: Lander = land_from_lines
+) -> LoadSummary | None:
     """Finish the feed's newest pending batch, whichever step it stopped after.
 
     With nothing pending this is an ordinary ``load_next_delivery``.
@@ -277,6 +323,8 @@ def restart_failed_load(wh: Warehouse, feed: FeedConfig, run_time: datetime | No
     pending = wh.read("pending_log").where(F.col("sourcefile") == feed.feed)
     newest = pending.orderBy(F.col(BATCH_COL).desc()).limit(1).collect()
     if not newest:
-        return load_next_delivery(wh, feed, run_time)
+        return load_next_delivery(wh, feed, run_time, lander=lander)
     row = newest[0]
-    return run_batch(wh, feed, row.semana_fim, row.targettable, run_time)
+    listed = wh.read("delivery_files").where(F.col("file_name") == F.lit(row.targettable)).select("path").limit(1).collect()
+    delivery = Delivery(row.semana_fim, row.targettable, listed[0].path if listed else None)
+    return run_batch(wh, feed, delivery, run_time, lander=lander)

@@ -65,7 +65,9 @@ class Warehouse:
         if name in self._owned:
             return True
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            # With a schema the reader only checks that the folder exists; an empty
+            # partitioned table has no data files to infer from.
+            self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         except AnalysisException:
             return False
         self._owned.add(name)
@@ -117,6 +119,10 @@ class Warehouse:
         self._writer(df, name).mode("append").parquet(self.path(name))
         self._owned.add(name)
 
+    def truncate(self, name: str) -> None:
+        """Empty a table, keeping its schema."""
+        self.replace(self.spark.createDataFrame([], SCHEMAS[name]), name)
+
     def replace(self, df: DataFrame, name: str) -> None:
         """Overwrite a whole (small) table.  ``df`` must not read the table itself; stage it first."""
         self._writer(df, name).mode("overwrite").parquet(self.path(name))
