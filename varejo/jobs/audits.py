@@ -111,3 +111,14 @@ def history_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_skus_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct SKUs per month and state in history."""
     return reports.approx_distinct_skus_by_month(TableFolder(spark, tables_dir).read("sellout_hist"))
+
+
+def store_state_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores whose recorded state disagrees with the state the feed sends."""
+    t = TableFolder(spark, tables_dir)
+    return audits.store_state_mismatches(t.read("sellout_raw"), t.read("store_dim"))
+
+
+def sellout_by_product_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and hectolitres per product key and month from history."""
+    return reports.sellout_by_product_month(TableFolder(spark, tables_dir).read("sellout_hist"))

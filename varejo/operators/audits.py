@@ -236,3 +236,26 @@ def state_fallback_rows(batch: DataFrame, stores: DataFrame, brands: DataFrame)
     enriched = enrich_batch(batch, stores, brands)
     fallback = enriched.where(F.col("cod_pdv").isNotNull() & (F.col("estado").isNull() | is_blank("estado")))
     return fallback.groupBy(F.col("cod_pdv").alias("codigo_pdv"), "uf").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def store_state_mismatches(raw: DataFrame, stores: DataFrame) -> DataFrame:
+    """Raw rows whose feed state disagrees with their store's recorded state.
+
+    Conforming takes the store's state whenever it has one, so these rows show
+    where the store dimension and the retailer disagree.  States compare
+    ignoring case and outer spaces; a blank store state is not a disagreement.
+    """
+    rows = raw.select(BATCH_COL, "uf", tax_number("cnpj").alias("_tax"))
+    matched = lookup_join(rows, store_tax_counts_detail(stores), [("_tax", "_s_tax")], how="inner")
+    differ = matched.where(
+        F.col("uf").isNotNull() & ~F.coalesce(is_blank("estado"), F.lit(True)) & (norm("estado") != norm("uf"))
+    )
+    per_batch = differ.groupBy("cod_pdv", "estado", "uf", BATCH_COL).agg(F.count(F.lit(1)).alias("_n"))
+    return per_batch.groupBy(F.col("cod_pdv").alias("codigo_pdv"), "estado", "uf").agg(
+        F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("batches")
+    )
+
+
+def store_tax_counts_detail(stores: DataFrame) -> DataFrame:
+    """Store rows with a numeric tax id, with code and state."""
+    return stores.select(tax_number("cnpj").alias("_s_tax"), "cod_pdv", "estado").where(F.col("_s_tax").isNotNull())

@@ -52,3 +52,13 @@ def approx_distinct_skus_by_month(history: DataFrame) -> DataFrame:
     return history.groupBy("semana2_data", "uf").agg(
         F.approx_count_distinct("sku_id", rsd=SKU_SKETCH_RSD).alias("skus")
     )
+
+
+def sellout_by_product_month(history: DataFrame) -> DataFrame:
+    """Revenue, hectolitres, rows and distinct stores per month and product key (NULL key = unmatched)."""
+    return history.groupBy("semana2_data", "product_id").agg(
+        F.sum("faturamento_sem2").alias("revenue"),
+        F.sum("volume_sem2").alias("volume"),
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("cnpj_pdv").alias("stores"),
+    )
