@@ -243,12 +243,15 @@ def store_state_mismatches(raw: DataFrame, stores: DataFrame) -> DataFrame:
 
     Conforming takes the store's state whenever it has one, so these rows show
     where the store dimension and the retailer disagree.  States compare
-    ignoring case and outer spaces; a blank store state is not a disagreement.
+    ignoring case and outer spaces; a missing or blank state on either side is
+    not a disagreement.
     """
     rows = raw.select(BATCH_COL, "uf", tax_number("cnpj").alias("_tax"))
     matched = lookup_join(rows, store_tax_counts_detail(stores), [("_tax", "_s_tax")], how="inner")
     differ = matched.where(
-        F.col("uf").isNotNull() & ~F.coalesce(is_blank("estado"), F.lit(True)) & (norm("estado") != norm("uf"))
+        ~F.coalesce(is_blank("uf"), F.lit(True))
+        & ~F.coalesce(is_blank("estado"), F.lit(True))
+        & (norm("estado") != norm("uf"))
     )
     per_batch = differ.groupBy("cod_pdv", "estado", "uf", BATCH_COL).agg(F.count(F.lit(1)).alias("_n"))
     return per_batch.groupBy(F.col("cod_pdv").alias("codigo_pdv"), "estado", "uf").agg(
