@@ -134,3 +134,12 @@ def test_land_overwrites_only_its_partition(spark, edge):
     plan.land_delivery(wh, MERCADO_AURORA, FILE, BATCH)
     counts = {r[0]: r[1] for r in wh.read("sellout_raw").groupBy("localtimestamp").count().collect()}
     assert counts == {"20180101-000000": 4, BATCH: 4}
+
+
+def test_delivery_without_rows_commits_nothing(spark):
+    listed_only = {"201807_AURORA_CNPJ.xlsx": []}
+    wh = fresh(spark, edge_tables(spark, listed_only, committed_through="201806"))
+    with pytest.raises(plan.EmptyDeliveryError):
+        plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME)
+    assert wh.read("load_log").count() == 1
+    assert [r.semana_fim for r in wh.read("pending_log").collect()] == ["201807"]

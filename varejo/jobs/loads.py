@@ -99,8 +99,15 @@ def land_delivery_text(
     return plan.land_delivery(wh, feed, file_name, batch)
 
 
-def _current(wh: Warehouse) -> str | None:
-    return batches.current_batch_id(wh.read("pending_log"))
+def _current(wh: Warehouse) -> str:
+    batch = batches.current_batch_id(wh.read("pending_log"))
+    if batch is None:
+        raise NoPendingBatchError("the pending log is empty: no batch is in flight")
+    return batch
+
+
+class NoPendingBatchError(RuntimeError):
+    """A step of the current batch was asked for while no batch is pending."""
 
 
 def register_new_products(spark: SparkSession, tables_dir: str, feed: FeedConfig = MERCADO_AURORA) -> DataFrame:

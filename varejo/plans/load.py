@@ -68,6 +68,10 @@ def now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+class EmptyDeliveryError(RuntimeError):
+    """A delivery produced no raw rows (missing or unreadable file); nothing is committed."""
+
+
 @dataclass(frozen=True)
 class Delivery:
     """A delivery file chosen for loading."""
@@ -225,6 +229,8 @@ def run_batch(
     raw = batch_rows(wh.read("sellout_raw"), batch)
     if raw.limit(1).count() == 0:
         raw = lander(wh, feed, delivery, batch)
+        if raw.limit(1).count() == 0:
+            raise EmptyDeliveryError(f"delivery {file_name} of {period} gave no rows; batch {batch} stays pending")
     if stop_after == "land":
         return None
 
@@ -244,14 +250,17 @@ def run_batch(
     if stop_after == "publish":
         return None
 
+    fact_counts = fact.agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("product_id").isNull(), 1)).alias("keyless")
+    ).first()
     summary = LoadSummary(
         period=period,
         file_name=file_name,
         batch_id=batch,
         raw_rows=raw.count(),
-        fact_rows=fact.count(),
+        fact_rows=fact_counts["rows"],
         new_products=new.count(),
-        rows_without_product=fact.where(F.col("product_id").isNull()).count(),
+        rows_without_product=fact_counts["keyless"],
         history_rows=wh.read("sellout_hist").count(),
     )
     commit(wh, None if commit_all else batch)

@@ -22,10 +22,27 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varejo.schemas import PARTITIONS, SCHEMAS
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    A split holds at most one Parquet row group, so a scan with fewer splits
+    than cores is small (a few row groups at most) and the extra shuffle is
+    cheap; a large table already has more splits than cores and is left as
+    it is.  Filters and column pruning still reach the scan below the
+    repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hash of the whole row: deterministic on retry, with no sort before the shuffle.
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df
+
+
 def read_parquet(spark: SparkSession, path: str, name: str, partitioned: bool = False) -> DataFrame:
     """Read one table with its declared schema (partition values are never type-inferred)."""
     schema = SCHEMAS.get(name)
