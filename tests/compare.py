@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL as multisets of rows."""
+"""Compare a Spark result with DuckDB expected SQL as multisets of rows."""
 
 from __future__ import annotations
 
@@ -44,6 +44,6 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, ignore: tuple[str, ...
         missing = list((e - g).elements())[:5]
         extra = list((g - e).elements())[:5]
         raise AssertionError(
-            f"rows differ: spark {len(got)} vs reference {len(exp)}\nmissing: {missing}\nextra: {extra}"
+            f"rows differ: spark {len(got)} vs expected {len(exp)}\nmissing: {missing}\nextra: {extra}"
         )
     return len(got)

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the sample tables."""
+"""Every job with expected SQL returns the same rows as DuckDB on the sample tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from varejo.jobs import audits, loads, steps
-from varejo.jobs.reference_sql import available, reference_sql
+from varejo.jobs.expected_sql import available, expected_sql
 
 
 def job(name):
@@ -21,10 +21,10 @@ APPROXIMATE = {"approx_distinct_skus_by_month"}
 
 
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sf001(spark, sf001, name):
-    assert_same_rows(job(name)(spark, sf001), sf001, reference_sql(name))
+def test_matches_expected_sf001(spark, sf001, name):
+    assert_same_rows(job(name)(spark, sf001), sf001, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_odd(spark, odd, name):
-    assert_same_rows(job(name)(spark, odd), odd, reference_sql(name))
+def test_matches_expected_odd(spark, odd, name):
+    assert_same_rows(job(name)(spark, odd), odd, expected_sql(name))
