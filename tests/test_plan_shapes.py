@@ -71,3 +71,17 @@ def test_large_dimension_is_joined_with_salt(spark, sf001):
     assert joined.count() == 1000
     assert "_lookup_salt" not in joined.columns
     assert "xxhash64" in plan_text(joined)
+
+
+def test_history_upsert_reads_only_touched_months(spark):
+    import datetime as dt
+
+    from varejo.plans.load import history_months
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="varejo-plan-"), TableFolder(spark, edge_tables(spark)))
+    wh.adopt("sellout_hist")
+    scoped = history_months(wh.read("sellout_hist"), [dt.date(2018, 6, 1), None])
+    text = plan_text(scoped)
+    partition_lines = [line for line in text.splitlines() if "PartitionFilters" in line]
+    assert partition_lines and "semana2_data" in partition_lines[0]
+    assert scoped.count() == 3

@@ -144,17 +144,26 @@ def touched_months(wh: Warehouse, fact: DataFrame, batch: str) -> list:
     return listed
 
 
+def history_months(history: DataFrame, months: list) -> DataFrame:
+    """History rows of the given months (None selects the NULL-month partition).
+
+    On the month-partitioned history this is a partition filter: only those
+    months' files are read.
+    """
+    dated = [m for m in months if m is not None]
+    in_scope = F.col("semana2_data").isin(dated) if dated else F.lit(False)
+    if len(dated) < len(months):
+        in_scope = in_scope | F.col("semana2_data").isNull()
+    return history.where(in_scope)
+
+
 def upsert_history(wh: Warehouse, fact: DataFrame, batch: str) -> None:
     """Recompute only the touched month partitions of history, stage them, then overwrite them."""
     months = touched_months(wh, fact, batch)
-    history = wh.read("sellout_hist")
     if not months:
         return
-    dated = [m for m in months if m is not None]
-    in_scope = F.col("semana2_data").isin(dated) if dated else F.lit(False)
-    if len(dated) < len(months):
-        in_scope = in_scope | F.col("semana2_data").isNull()
-    rewritten = upsert_sellout_history(history.where(in_scope), fact, batch)
+    history = history_months(wh.read("sellout_hist"), months)
+    rewritten = upsert_sellout_history(history, fact, batch)
     staged = wh.stage(rewritten, f"{batch}/history")
     wh.overwrite_partitions(staged, "sellout_hist")
 
