@@ -38,7 +38,7 @@ def dedupe_product_dim(dim: DataFrame, source: str) -> DataFrame:
     return rows.groupBy(*DIM_GROUP_COLUMNS).agg(F.max("chave_produto").alias("chave_produto")).select(*PRODUCT_COLUMNS)
 
 
-def _known_keys(deduped: DataFrame, source: str) -> DataFrame:
+def known_product_keys(deduped: DataFrame, source: str) -> DataFrame:
     """Match keys of deduplicated dimension rows whose upper-cased source is exactly ``source``."""
     return deduped.where(F.upper("fonte") == F.lit(source)).select(
         norm("prod").alias("_d_prod"),
@@ -60,7 +60,7 @@ def match_batch_products(candidates: DataFrame, deduped: DataFrame, source: str)
     )
     joined = lookup_join(
         keyed,
-        _known_keys(deduped, source),
+        known_product_keys(deduped, source),
         [("_c_prod", "_d_prod"), ("_c_fabr", "_d_fabr"), ("_c_marca", "_d_marca"), ("_c_size", "_d_size")],
     )
     return joined.select("produto", "marca", "fabricante", "segmento", "tamanho", "chave_produto")
@@ -126,7 +126,7 @@ def unknown_products(batch: DataFrame, dim: DataFrame, source: str) -> DataFrame
         norm0("fabricante").alias("fabr"),
         normalize_size("tamanho").alias("tamanho"),
     ).distinct()
-    known = _known_keys(dedupe_product_dim(dim, source), source)
+    known = known_product_keys(dedupe_product_dim(dim, source), source)
     # NULL descriptions never match, so they are always new.
     return lookup_join(
         tuples,
