@@ -104,16 +104,19 @@ class Warehouse:
         schema = SCHEMAS.get(name)
         if schema is not None:
             df = df.select(*schema.fieldNames())
-        writer = df.write
         if name in PARTITIONS:
-            writer = writer.partitionBy(PARTITIONS[name])
-        return writer
+            # Rebalance on the partition column: adaptive execution coalesces small
+            # partitions and splits a hot one (a month or batch holding a large share
+            # of rows) into several tasks, so files are neither tiny nor huge.
+            df = df.hint("rebalance", PARTITIONS[name])
+            return df.write.partitionBy(PARTITIONS[name])
+        return df.write
 
     def adopt(self, name: str) -> None:
         """Copy an input table into the warehouse layout (partitioned if it is a large table).
 
-        Input tasks write their own rows without a shuffle; a task writes one
-        file per partition value it holds.
+        The copy is a one-time migration; partitioned tables are rebalanced
+        like every other write (see ``_writer``).
         """
         if self.owns(name) or self.inputs is None:
             return
