@@ -9,7 +9,6 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from tests.fixtures import LINES, edge_tables
-from varejo.config import MERCADO_AURORA
 from varejo.jobs import steps
 from varejo.operators.batches import batch_rows
 from varejo.operators.history import history_survivors
