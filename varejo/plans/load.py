@@ -187,23 +187,27 @@ def commit(wh: Warehouse, batch: str | None = None) -> None:
     wh.replace(wh.stage(remaining, f"{batch or 'all'}/pending_remaining"), "pending_log")
 
 
+def register_batch(
+    wh: Warehouse, feed: FeedConfig, delivery: Delivery, run_time: datetime | None = None, resume: bool = True
+) -> str:
+    """The batch id of the delivery: an open pending batch of its period when
+    ``resume``, otherwise a new pending row under the run time's batch id."""
+    batch = open_batch(wh.read("pending_log"), feed.feed, delivery.period) if resume else None
+    if batch is None:
+        when = run_time or now()
+        batch = format_batch_id(when)
+        wh.append(pending_row(wh.spark, feed.feed, delivery.file_name, delivery.period, when), "pending_log")
+    return batch
+
+
 def run_batch_registration(wh: Warehouse, feed: FeedConfig, run_time: datetime | None = None) -> str | None:
     """Log the feed's next due delivery as pending unless that period is already pending.
 
     Returns the batch id in use for the period, or None when no file is due.
     """
     period = due_period(wh.read("delivery_files"), wh.read("load_log"), feed.feed, feed.file_token)
-    if period is None:
-        return None
-    chosen = files_for_period(wh.read("delivery_files"), feed.file_token, period).collect()
-    if not chosen:
-        return None
-    batch = open_batch(wh.read("pending_log"), feed.feed, period)
-    if batch is None:
-        when = run_time or now()
-        batch = format_batch_id(when)
-        wh.append(pending_row(wh.spark, feed.feed, chosen[0].file_name, period, when), "pending_log")
-    return batch
+    delivery = delivery_for(wh, feed, period)
+    return register_batch(wh, feed, delivery, run_time) if delivery else None
 
 
 def run_batch(
@@ -227,11 +231,7 @@ def run_batch(
     period, file_name = delivery.period, delivery.file_name
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
-    batch = open_batch(wh.read("pending_log"), feed.feed, period) if resume else None
-    if batch is None:
-        when = run_time or now()
-        batch = format_batch_id(when)
-        wh.append(pending_row(wh.spark, feed.feed, file_name, period, when), "pending_log")
+    batch = register_batch(wh, feed, delivery, run_time, resume)
     if stop_after == "register":
         return None
 
