@@ -148,4 +148,5 @@ def ingest_workbooks(
     files = list_workbooks(spark, location, name_pattern)
     # Files are not split; the file source packs them into partitions of at most
     # spark.sql.files.maxPartitionBytes (or one larger file), which bounds the bytes a task holds.
-    return files.mapInPandas(lambda it: _decode(it, header_rows, feed.null_token), OUTPUT_SCHEMA)
+    null_token = feed.null_token
+    return files.mapInPandas(lambda it: _decode(it, header_rows, null_token), OUTPUT_SCHEMA)
