@@ -72,15 +72,18 @@ def test_large_dimension_is_joined_with_salt(spark, sf001):
     assert "xxhash64" in plan_text(joined)
 
 
-def test_history_upsert_reads_only_touched_months(spark):
+def test_history_upsert_reads_only_touched_slices(spark):
     import datetime as dt
 
-    from varejo.plans.load import history_months
+    from varejo.functions.layout import store_bucket
+    from varejo.plans.load import history_slices
 
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="varejo-plan-"), TableFolder(spark, edge_tables(spark)))
     wh.adopt("sellout_hist")
-    scoped = history_months(wh.read("sellout_hist"), [dt.date(2018, 6, 1), None])
+    bucket = spark.range(1).select(store_bucket(F.lit("01234567000189"))).first()[0]
+    scoped = history_slices(wh.read_with_layout("sellout_hist"), [(dt.date(2018, 6, 1), bucket), (None, bucket)])
     text = plan_text(scoped)
     partition_lines = [line for line in text.splitlines() if "PartitionFilters" in line]
-    assert partition_lines and "semana2_data" in partition_lines[0]
-    assert scoped.count() == 3
+    assert partition_lines and "semana2_data" in partition_lines[0] and "store_bucket" in partition_lines[0]
+    assert scoped.count() == 2
+    assert scoped.columns == wh.read("sellout_hist").columns

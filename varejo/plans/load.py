@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from varejo.config import FeedConfig
 from varejo.functions.dates import batch_id as format_batch_id
+from varejo.functions.layout import store_bucket
 from varejo.operators.batches import batch_rows, due_period, files_for_period, open_batch, pending_row, rows_to_commit
 from varejo.operators.facts import build_sellout_fact, conform_batch
 from varejo.operators.history import upsert_sellout_history
@@ -128,41 +129,46 @@ def build_fact(wh: Warehouse, feed: FeedConfig, batch: str) -> DataFrame:
     return wh.stage(fact, f"{batch}/fact")
 
 
-def touched_months(wh: Warehouse, fact: DataFrame, batch: str) -> list:
-    """Months the batch's fact covers plus those an earlier attempt of the batch staged.
+def touched_slices(wh: Warehouse, fact: DataFrame, batch: str) -> list[tuple]:
+    """(month, store bucket) slices of history the batch's fact falls in, plus those an
+    earlier attempt of the batch staged.
 
-    The list is bounded by the calendar.  It is staged before history is
-    overwritten, so a retry rewrites every month an interrupted attempt may
-    have written, without scanning history for the batch's rows.
+    A fact row can only replace history rows of its own month and store, so
+    only these slices change.  The list is bounded by months times buckets.
+    It is staged before history is overwritten, so a retry rewrites every
+    slice an interrupted attempt may have written, without scanning history
+    for the batch's rows.
     """
-    months = fact.select("semana2_data")
-    earlier = wh.staged(f"{batch}/history_months", "semana2_data date")
+    slices = fact.select("semana2_data", store_bucket("cnpj_pdv").alias("store_bucket"))
+    earlier = wh.staged(f"{batch}/history_slices", SLICE_SCHEMA)
     if earlier is not None:
-        months = months.union(earlier)
-    listed = [r[0] for r in months.distinct().collect()]
-    wh.stage(wh.spark.createDataFrame([(m,) for m in listed], "semana2_data date"), f"{batch}/history_months")
+        slices = slices.union(earlier)
+    listed = [tuple(r) for r in slices.distinct().collect()]
+    wh.stage(wh.spark.createDataFrame(listed, SLICE_SCHEMA), f"{batch}/history_slices")
     return listed
 
 
-def history_months(history: DataFrame, months: list) -> DataFrame:
-    """History rows of the given months (None selects the NULL-month partition).
+SLICE_SCHEMA = "semana2_data date, store_bucket int"
 
-    On the month-partitioned history this is a partition filter: only those
-    months' files are read.
-    """
-    dated = [m for m in months if m is not None]
-    in_scope = F.col("semana2_data").isin(dated) if dated else F.lit(False)
-    if len(dated) < len(months):
-        in_scope = in_scope | F.col("semana2_data").isNull()
-    return history.where(in_scope)
+
+def history_slices(history: DataFrame, slices: list[tuple]) -> DataFrame:
+    """History rows of the given (month, store bucket) slices; a NULL month selects
+    the NULL-month folder.  ``history`` must carry ``store_bucket``
+    (``Warehouse.read_with_layout``), so on the partitioned history this is a
+    partition filter and only those slices' files are read."""
+    cond = F.lit(False)
+    for month, bucket in slices:
+        same_month = F.col("semana2_data").isNull() if month is None else F.col("semana2_data") == F.lit(month)
+        cond = cond | (same_month & (F.col("store_bucket") == F.lit(bucket)))
+    return history.where(cond).drop("store_bucket")
 
 
 def upsert_history(wh: Warehouse, fact: DataFrame, batch: str) -> None:
-    """Recompute only the touched month partitions of history, stage them, then overwrite them."""
-    months = touched_months(wh, fact, batch)
-    if not months:
+    """Recompute only the touched slices of history, stage them, then overwrite them."""
+    slices = touched_slices(wh, fact, batch)
+    if not slices:
         return
-    history = history_months(wh.read("sellout_hist"), months)
+    history = history_slices(wh.read_with_layout("sellout_hist"), slices)
     rewritten = upsert_sellout_history(history, fact, batch)
     staged = wh.stage(rewritten, f"{batch}/history")
     wh.overwrite_partitions(staged, "sellout_hist")

@@ -87,9 +87,15 @@ SCHEMAS = {
     "delivery_files": DELIVERY_FILES_SCHEMA,
 }
 
-# Partition column of each partitioned table.
+# Number of store buckets per history month.  A restatement can only replace
+# history rows of the same month and store, so a load rewrites just the
+# (month, store bucket) slices its rows fall in, not whole months.  Fixed for
+# the life of a warehouse: it is part of the history's folder layout.
+HISTORY_STORE_BUCKETS = 16
+
+# Partition columns of each partitioned table, in folder order.
 PARTITIONS = {
-    "sellout_raw": BATCH_COL,
-    "sellout_hist": "semana2_data",
-    "publish": BATCH_COL,
+    "sellout_raw": [BATCH_COL],
+    "sellout_hist": ["semana2_data", "store_bucket"],
+    "publish": [BATCH_COL],
 }

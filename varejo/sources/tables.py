@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varejo.functions.layout import DERIVED_PARTITIONS
 from varejo.schemas import PARTITIONS, SCHEMAS
 
 
@@ -100,16 +101,31 @@ class Warehouse:
                 pass
         return self.spark.createDataFrame([], SCHEMAS[name])
 
+    def read_with_layout(self, name: str) -> DataFrame:
+        """The table with its derived partition columns, so filters on them prune folders.
+
+        A table not yet in the warehouse layout gets the columns computed."""
+        derived = DERIVED_PARTITIONS.get(name, {})
+        if self.owns(name) and derived:
+            schema = SCHEMAS[name]
+            df = self.spark.read.option("basePath", self.path(name)).schema(schema).parquet(self.path(name))
+            return df.select(*schema.fieldNames(), *derived)
+        df = self.read(name)
+        return df.withColumns({c: make() for c, make in derived.items()}) if derived else df
+
     def _writer(self, df: DataFrame, name: str):
         schema = SCHEMAS.get(name)
         if schema is not None:
             df = df.select(*schema.fieldNames())
+        derived = DERIVED_PARTITIONS.get(name, {})
+        if derived:
+            df = df.withColumns({c: make() for c, make in derived.items()})
         if name in PARTITIONS:
-            # Rebalance on the partition column: adaptive execution coalesces small
+            # Rebalance on the partition columns: adaptive execution coalesces small
             # partitions and splits a hot one (a month or batch holding a large share
             # of rows) into several tasks, so files are neither tiny nor huge.
-            df = df.hint("rebalance", PARTITIONS[name])
-            return df.write.partitionBy(PARTITIONS[name])
+            df = df.hint("rebalance", *PARTITIONS[name])
+            return df.write.partitionBy(*PARTITIONS[name])
         return df.write
 
     def adopt(self, name: str) -> None:
