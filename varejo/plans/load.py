@@ -156,10 +156,13 @@ def history_slices(history: DataFrame, slices: list[tuple]) -> DataFrame:
     the NULL-month folder.  ``history`` must carry ``store_bucket``
     (``Warehouse.read_with_layout``), so on the partitioned history this is a
     partition filter and only those slices' files are read."""
-    cond = F.lit(False)
+    buckets_by_month: dict = {}
     for month, bucket in slices:
+        buckets_by_month.setdefault(month, set()).add(bucket)
+    cond = F.lit(False)
+    for month, buckets in buckets_by_month.items():
         same_month = F.col("semana2_data").isNull() if month is None else F.col("semana2_data") == F.lit(month)
-        cond = cond | (same_month & (F.col("store_bucket") == F.lit(bucket)))
+        cond = cond | (same_month & F.col("store_bucket").isin(sorted(buckets)))
     return history.where(cond).drop("store_bucket")
 
 
