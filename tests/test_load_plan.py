@@ -143,3 +143,16 @@ def test_delivery_without_rows_commits_nothing(spark):
         plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME)
     assert wh.read("load_log").count() == 1
     assert [r.semana_fim for r in wh.read("pending_log").collect()] == ["201807"]
+
+
+def test_rows_of_the_batch_anywhere_in_history_are_replaced(spark):
+    from tests.fixtures import _hist
+    from varejo.schemas import SCHEMAS
+
+    tables = edge_tables(spark)
+    extra = [_hist(dt.date(2017, 1, 1), "555", "99999999000199", batch=BATCH)]
+    spark.createDataFrame(extra, SCHEMAS["sellout_hist"]).write.mode("append").parquet(f"{tables}/sellout_hist.parquet")
+    wh = fresh(spark, tables)
+    summary = plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME)
+    assert summary.history_rows == 7
+    assert wh.read("sellout_hist").where(F.col("semana2_data") == dt.date(2017, 1, 1)).count() == 0

@@ -134,12 +134,16 @@ def touched_slices(wh: Warehouse, fact: DataFrame, batch: str) -> list[tuple]:
     earlier attempt of the batch staged.
 
     A fact row can only replace history rows of its own month and store, so
-    only these slices change.  The list is bounded by months times buckets.
-    It is staged before history is overwritten, so a retry rewrites every
-    slice an interrupted attempt may have written, without scanning history
-    for the batch's rows.
+    only these slices change, together with the slices that already hold rows
+    of this batch id (they are dropped).  Those are found with a filter on the
+    batch id pushed to the Parquet scan; batch ids grow with time, so files
+    holding only older batches are skipped from their statistics.  The list is
+    bounded by months times buckets and is staged before history is
+    overwritten, so a retry rewrites every slice an interrupted attempt wrote.
     """
     slices = fact.select("semana2_data", store_bucket("cnpj_pdv").alias("store_bucket"))
+    own_rows = wh.read_with_layout("sellout_hist").where(F.col(BATCH_COL) == F.lit(batch))
+    slices = slices.union(own_rows.select("semana2_data", "store_bucket"))
     earlier = wh.staged(f"{batch}/history_slices", SLICE_SCHEMA)
     if earlier is not None:
         slices = slices.union(earlier)
@@ -175,6 +179,11 @@ def upsert_history(wh: Warehouse, fact: DataFrame, batch: str) -> None:
     rewritten = upsert_sellout_history(history, fact, batch)
     staged = wh.stage(rewritten, f"{batch}/history")
     wh.overwrite_partitions(staged, "sellout_hist")
+    # A touched slice left without rows (it held only this batch's earlier rows) is emptied.
+    kept = {tuple(r) for r in staged.select("semana2_data", store_bucket("cnpj_pdv")).distinct().collect()}
+    emptied = [s for s in slices if s not in kept]
+    if emptied:
+        wh.clear_partitions("sellout_hist", emptied)
 
 
 def publish(wh: Warehouse, fact: DataFrame) -> None:

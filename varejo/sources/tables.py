@@ -23,11 +23,17 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from varejo.functions.layout import DERIVED_PARTITIONS
 from varejo.schemas import PARTITIONS, SCHEMAS
 
 
+def _partition_text(value) -> str:
+    """A partition value as Spark names its folder (NULL has a reserved name)."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores over all cores.
 
@@ -150,6 +156,20 @@ class Warehouse:
         writer.parquet(self.path(name))
         self._owned.add(name)
 
+    def clear_partitions(self, name: str, values: list[tuple]) -> None:
+        """Empty the given partitions (one tuple of partition values each, in folder order).
+
+        A dynamic overwrite only replaces partitions that receive rows, so a
+        partition whose new content is empty is overwritten here with an empty
+        file of the table's data columns.
+        """
+        columns = PARTITIONS[name]
+        schema = SCHEMAS[name]
+        data = T.StructType([f for f in schema.fields if f.name not in columns])
+        for parts in values:
+            folder = "/".join(f"{c}={_partition_text(v)}" for c, v in zip(columns, parts))
+            self.spark.createDataFrame([], data).write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+
     def append(self, df: DataFrame, name: str) -> None:
         self.adopt(name)
         self._writer(df, name).mode("append").parquet(self.path(name))
