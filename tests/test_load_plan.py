@@ -156,3 +156,19 @@ def test_rows_of_the_batch_anywhere_in_history_are_replaced(spark):
     summary = plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME)
     assert summary.history_rows == 7
     assert wh.read("sellout_hist").where(F.col("semana2_data") == dt.date(2017, 1, 1)).count() == 0
+
+
+def test_emptied_null_month_slice_is_cleared(spark):
+    from tests.fixtures import _hist
+    from varejo.schemas import SCHEMAS
+
+    tables = edge_tables(spark)
+    extra = [_hist(None, "777", "88888888000188", batch=BATCH)]
+    spark.createDataFrame(extra, SCHEMAS["sellout_hist"]).write.mode("append").parquet(f"{tables}/sellout_hist.parquet")
+    wh = fresh(spark, tables)
+    plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME)
+    history = wh.read("sellout_hist")
+    assert history.where(F.col("sku_id") == "777").count() == 0
+    assert history.count() == 7
+    # The NULL-month rows of other batches are still there.
+    assert history.where(F.col("semana2_data").isNull()).count() == 1
