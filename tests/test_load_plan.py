@@ -172,3 +172,11 @@ def test_emptied_null_month_slice_is_cleared(spark):
     assert history.count() == 7
     # The NULL-month rows of other batches are still there.
     assert history.where(F.col("semana2_data").isNull()).count() == 1
+
+
+def test_staged_copies_are_emptied_after_commit(spark, edge):
+    wh = fresh(spark, edge)
+    plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME)
+    staged_fact = spark.read.parquet(f"{wh.root}/_staging/{BATCH}/fact")
+    assert staged_fact.count() == 0
+    assert plan.published_rows(wh).count() == 4 and wh.read("sellout_hist").count() == 7

@@ -291,6 +291,7 @@ def run_batch(
         history_rows=wh.read("sellout_hist").count(),
     )
     commit(wh, None if commit_all else batch)
+    wh.release_staged(f"{batch}/")
     return summary
 
 

@@ -81,6 +81,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.inputs = inputs
         self._owned: set[str] = set()
+        self._staged: dict[str, object] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -195,8 +196,18 @@ class Warehouse:
         """Write ``df`` to the staging area under ``key`` and return the durable copy."""
         path = f"{self.root}/_staging/{key}"
         df.write.mode("overwrite").parquet(path)
+        self._staged[key] = df.schema
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def release_staged(self, prefix: str) -> None:
+        """Empty what this warehouse object staged under ``prefix`` (a finished load's copies),
+        so staged facts and history slices do not pile up batch after batch."""
+        for key, schema in list(self._staged.items()):
+            if key.startswith(prefix):
+                empty = self.spark.createDataFrame([], schema)
+                empty.write.mode("overwrite").parquet(f"{self.root}/_staging/{key}")
+                del self._staged[key]
+
 
 def new_warehouse(spark: SparkSession, inputs_dir: str, work_root: str) -> Warehouse:
     """A fresh warehouse in a new folder under ``work_root`` reading its first tables from ``inputs_dir``."""
