@@ -9,12 +9,16 @@ import numpy as np
 CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-#: Bytes as they count in words: A-Z as a-z, ASCII white space as 0, a separator.
-FOLDED = np.arange(256, dtype=np.uint8)
+#: Bytes as they count in words. ASCII white space becomes 0, a separator; the character 0 is none.
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
+AS_WRITTEN[0] = 255
+AS_WRITTEN[[0x20, *range(0x09, 0x0E)]] = 0
+#: The same with A-Z as a-z.
+FOLDED = AS_WRITTEN.copy()
 FOLDED[65:91] += 32
-FOLDED[[0x20, *range(0x09, 0x0E)]] = 0
 #: The same with every ASCII character but letters and digits as a separator.
 LETTERS = np.array([b if chr(b).isalnum() or b > 127 else 0 for b in FOLDED.tolist()], np.uint8)
+LETTERS[0] = 0
 CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
