@@ -61,3 +61,11 @@ def test_batch_ids_and_periods(spark):
     assert values(spark, batch_date, ["20180705-101500", "garbage", None]) == [dt.date(2018, 7, 5), None, None]
     assert next_period("201812") == "201901" and next_period("201811") == "201812"
     assert values(spark, next_period_col, ["201812", "201801", "ABCDEF", None]) == ["201901", "201802", None, None]
+
+
+def test_a_trailing_line_break_is_no_digit(spark):
+    from varejo.functions.dates import month_start
+    from varejo.functions.tax import tax_number
+
+    rows = spark.createDataFrame([("123\n", "2018\r", "6"), ("123\r", "2018", "6\n")], "tax string, year string, month string")
+    assert [tuple(r) for r in rows.select(tax_number("tax"), month_start("year", "month")).collect()] == [(None, None)] * 2

@@ -180,3 +180,65 @@ def test_staged_copies_are_emptied_after_commit(spark, edge):
     staged_fact = spark.read.parquet(f"{wh.root}/_staging/{BATCH}/fact")
     assert staged_fact.count() == 0
     assert plan.published_rows(wh).count() == 4 and wh.read("sellout_hist").count() == 7
+
+
+def test_history_damaged_during_its_overwrite_is_restored(spark, edge):
+    clean = fresh(spark, edge)
+    plan.load_next_delivery(clean, MERCADO_AURORA, RUN_TIME)
+    failed = fresh(spark, edge)
+    overwrite = failed.overwrite_partitions
+
+    def stop_midway(df, name):
+        if name != "sellout_hist":
+            return overwrite(df, name)
+        failed.adopt(name)
+        slices = [tuple(r) for r in failed.staged(f"{BATCH}/history_slices", plan.SLICE_SCHEMA).collect()]
+        failed.clear_partitions(name, slices)
+        raise ConnectionError("executor lost")
+
+    failed.overwrite_partitions = stop_midway
+    with pytest.raises(ConnectionError):
+        plan.load_next_delivery(failed, MERCADO_AURORA, RUN_TIME)
+    failed.overwrite_partitions = overwrite
+    plan.restart_failed_load(failed, MERCADO_AURORA, RUN_TIME)
+    assert snapshot(failed) == snapshot(clean)
+
+
+def test_open_batches_are_resumed_and_only_loaded_ones_committed(spark, edge):
+    wh = fresh(spark, edge)
+    plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME)
+    wh.append(spark.createDataFrame([("OTHER", "x.xlsx", "201806", "20180101-000000")], wh.read("pending_log").schema), "pending_log")
+    later = RUN_TIME + dt.timedelta(days=1)
+    delivery = plan.delivery_for(wh, MERCADO_AURORA, "201806")
+    assert plan.run_batch(wh, MERCADO_AURORA, delivery, later, resume=False, stop_after="land") is None
+    summary = plan.load_next_delivery(wh, MERCADO_AURORA, later + dt.timedelta(days=1))
+    assert (summary.period, summary.batch_id) == ("201806", later.strftime("%Y%m%d-%H%M%S"))
+    assert wh.read("publish").where(F.col("localtimestamp") == summary.batch_id).count() == 4
+    assert [r.sourcefile for r in wh.read("pending_log").collect()] == ["OTHER"]
+    assert plan.load_next_delivery(wh, MERCADO_AURORA, later) is None
+
+
+def test_reloads_of_the_same_second_get_ids_of_their_own(spark):
+    lines = {"201807_aurora_cnpj.XLSX": ["1;One;B;RJ;01.234.567/0001-89;2018;7;100;Lager;Sol;Acme;Beer;1,5l;N;1;1;1;1"]}
+    wh = fresh(spark, edge_tables(spark, lines))
+    first = plan.reload_period(wh, MERCADO_AURORA, "201806", RUN_TIME)
+    second = plan.reload_period(wh, MERCADO_AURORA, "201807", RUN_TIME)
+    assert first.batch_id != second.batch_id
+    assert (first.raw_rows, second.raw_rows) == (4, 1)
+
+
+def test_a_retry_keeps_product_keys_when_another_source_added_some(spark, edge):
+    wh = fresh(spark, edge)
+    plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME, stop_after="products")
+    before = {tuple(r) for r in wh.read("product_dim").where(F.col("last_upd_date") == BATCH).collect()}
+    other = wh.read("product_dim").limit(1).withColumns({"chave_produto": F.lit(43).cast("long"), "fonte": F.lit("OTHER"), "last_upd_date": F.lit("20180705-111111")})
+    wh.append(wh.stage(other, "other"), "product_dim")
+    plan.restart_failed_load(wh, MERCADO_AURORA, RUN_TIME)
+    assert {tuple(r) for r in wh.read("product_dim").where(F.col("last_upd_date") == BATCH).collect()} == before
+
+
+def test_an_impossible_month_in_the_log_does_not_block_the_feed(spark, edge):
+    wh = fresh(spark, edge)
+    rows = [(MERCADO_AURORA.feed, "x", "201899", "20180101-000001"), (MERCADO_AURORA.feed, "x", "201806\n", "20180101-000002")]
+    wh.append(spark.createDataFrame(rows, wh.read("load_log").schema), "load_log")
+    assert plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME).period == "201806"

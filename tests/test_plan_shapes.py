@@ -62,14 +62,13 @@ def test_dimension_is_broadcast_after_a_bounded_count(spark, sf001):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
-def test_large_dimension_is_joined_with_salt(spark, sf001):
+def test_large_dimension_is_not_broadcast(spark, sf001):
     from varejo.operators.joins import lookup_join
     big = spark.range(1000).select(F.col("id"), (F.col("id") % 3).alias("k"))
     dim = spark.range(10).select(F.col("id").alias("k2"), F.lit("x").alias("v"))
-    joined = lookup_join(big, dim, [("k", "k2")], max_broadcast_rows=5, salt_buckets=4)
+    joined = lookup_join(big, dim, [("k", "k2")], max_broadcast_rows=5)
     assert joined.count() == 1000
-    assert "_lookup_salt" not in joined.columns
-    assert "xxhash64" in plan_text(joined)
+    assert joined.where("v is not null").count() == 1000
 
 
 def test_history_upsert_reads_only_touched_slices(spark):

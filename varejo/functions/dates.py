@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from varejo.functions.text import _col
 
-PERIOD_PATTERN = "^[0-9]{6}$"
+PERIOD_PATTERN = r"^[0-9]{6}\z"
 
 
 def month_start(year, month) -> Column:
@@ -20,7 +20,7 @@ def month_start(year, month) -> Column:
     """
     y = F.trim(_col(year))
     m = F.trim(_col(month))
-    valid = y.rlike("^[0-9]{4}$") & m.rlike("^[0-9]{1,2}$") & m.try_cast("int").between(1, 12)
+    valid = y.rlike(r"^[0-9]{4}\z") & m.rlike(r"^[0-9]{1,2}\z") & m.try_cast("int").between(1, 12)
     text = F.concat(y, F.lit("-"), F.lpad(m, 2, "0"), F.lit("-01"))
     return F.when(valid, text.try_cast("date"))
 

@@ -19,4 +19,4 @@ def tax_number(c, cleaned: bool = False) -> Column:
     Comparing numbers makes punctuation and a missing leading zero irrelevant.
     """
     t = _col(c) if cleaned else clean_tax_id(c)
-    return F.when(t.rlike("^[0-9]{1,18}$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]{1,18}\z"), t.try_cast("bigint"))

@@ -54,9 +54,11 @@ def due_period(
     """The period a feed expects next: the month after its last committed one.
 
     With nothing committed yet it is ``start_period``, or else the earliest
-    accepted file.  Months are calendar months, so December rolls to January.
+    accepted file.  Months are calendar months, so December rolls to January;
+    a committed period that names no month is passed over.
     """
-    last = valid_committed_periods(load_log, feed).agg(F.max("semana_fim")).first()[0]
+    months = valid_committed_periods(load_log, feed).where(next_period_col("semana_fim").isNotNull())
+    last = months.agg(F.max("semana_fim")).first()[0]
     if last is not None:
         return next_period(last)
     if start_period is not None:
@@ -126,23 +128,6 @@ def open_batch(pending: DataFrame, feed: str, period: str) -> str | None:
     return rows.agg(F.max(BATCH_COL)).first()[0]
 
 
-def register_pending_batch(
-    pending: DataFrame, selected: DataFrame, feed: str, run_time: datetime
-) -> DataFrame:
-    """Pending log after registering the selected delivery.
-
-    An open pending batch of the same feed and period is reused, so fetching
-    twice does not leave two batches for one month.
-    """
-    chosen = selected.limit(1).collect()
-    if not chosen:
-        return pending
-    row = chosen[0]
-    if open_batch(pending, feed, row.period) is not None:
-        return pending
-    return pending.unionByName(pending_row(pending.sparkSession, feed, row.file_name, row.period, run_time))
-
-
 def _log_match(left: DataFrame, right: DataFrame):
     cond = None
     for c in LOG_COLUMNS:
@@ -151,13 +136,6 @@ def _log_match(left: DataFrame, right: DataFrame):
     return cond
 
 
-def rows_to_commit(pending: DataFrame, load_log: DataFrame, batch: str | None = None) -> DataFrame:
-    """Pending rows (of one batch, or all) not already committed with the same four values."""
-    if batch is not None:
-        pending = pending.where(F.col(BATCH_COL) == F.lit(batch))
+def rows_to_commit(pending: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Pending rows not already committed with the same four values."""
     return pending.join(load_log, _log_match(pending, load_log), "left_anti").select(*LOG_COLUMNS)
-
-
-def commit_batch(pending: DataFrame, load_log: DataFrame) -> DataFrame:
-    """Committed log after moving every pending row into it; rerunning adds nothing."""
-    return load_log.select(*LOG_COLUMNS).unionByName(rows_to_commit(pending, load_log))

@@ -1,13 +1,8 @@
 """Lookup joins of a large, possibly skewed table to a dimension.
 
-A dimension is broadcast only after a bounded count proves it is small
-(``limit(n + 1).count()`` reads at most n + 1 rows).  A mid-sized dimension
-is joined with a salt: the large side gets a salt from a hash of the row and
-the dimension is copied once per salt value, so one hot key - a flagship
-store, a best-selling product - is spread over several tasks instead of one.
-Being a hash, the salt sends a recomputed row to the same place again.
-Beyond that size copying the dimension costs more than it saves, and the join
-is a plain shuffle join whose skewed partitions adaptive execution splits
+A dimension is broadcast only after a bounded count proves it is small.  A larger
+one is joined by a shuffle, whose skewed partitions - a flagship store, a
+best-selling product - adaptive execution splits
 (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
@@ -20,16 +15,9 @@ from pyspark.sql import functions as F
 
 # Dimensions up to this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# Number of salt values a hot key is spread over when the dimension is too big to broadcast.
-DEFAULT_SALT_BUCKETS = 32
-# Dimensions up to this many rows are salted; larger ones use a plain shuffle join.
-DEFAULT_SALTED_ROWS = 20_000_000
-
-_SALT = "_lookup_salt"
-
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    """True when ``df`` has at most ``max_rows`` rows; a plain table is read no further than that."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
@@ -40,8 +28,6 @@ def lookup_join(
     how: str = "left",
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    max_salted_rows: int = DEFAULT_SALTED_ROWS,
 ) -> DataFrame:
     """Join ``big`` to ``dim`` where every (big column, dim column) pair is equal.
 
@@ -50,22 +36,10 @@ def lookup_join(
     ``how='left'`` an unmatched row appears once with NULL dimension columns.
     ``extra(big, dim)`` adds a further join condition (part of the ON clause).
     """
-    if has_at_most(dim, max_broadcast_rows):
-        cond = _equal(big, dim, keys)
-        if extra is not None:
-            cond = cond & extra(big, dim)
-        return big.join(F.broadcast(dim), cond, how)
-    if not has_at_most(dim, max_salted_rows):
-        cond = _equal(big, dim, keys)
-        if extra is not None:
-            cond = cond & extra(big, dim)
-        return big.join(dim, cond, how)
-    salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
-    salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
-    cond = _equal(salted_big, salted_dim, keys) & (salted_big[_SALT] == salted_dim[_SALT])
+    cond = _equal(big, dim, keys)
     if extra is not None:
-        cond = cond & extra(salted_big, salted_dim)
-    return salted_big.join(salted_dim, cond, how).drop(_SALT)
+        cond = cond & extra(big, dim)
+    return big.join(F.broadcast(dim) if has_at_most(dim, max_broadcast_rows) else dim, cond, how)
 
 
 def _equal(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]]) -> Column:

@@ -10,6 +10,8 @@ key of the whole dimension, numbered gaplessly in a fixed order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,14 +143,17 @@ def register_new_products(batch: DataFrame, dim: DataFrame, batch_id: str, sourc
 
     Spelling variants that differ only in case or outer spaces become one
     product.  Rows the dimension already holds for this batch id (a retried
-    load) are ignored, so a rerun derives exactly the same rows and keys.
+    load) keep their keys, whatever other sources added since; only products
+    missing from them are numbered.
     """
     own = F.col("last_upd_date").eqNullSafe(F.lit(batch_id)) & (norm("fonte") == F.lit(source))
     base_dim = dim.where(~own)
+    held = dim.where(own)
     new = unknown_products(batch, base_dim, source)
-    base = max_product_key(base_dim).first()[0]
-    keyed = assign_surrogate_keys(new, KEY_ORDER, base)
-    return keyed.select(
+    same = [new[c].eqNullSafe(held[c]) for c in KEY_ORDER]
+    missing = new.join(held, reduce(and_, same), "left_anti")
+    keyed = assign_surrogate_keys(missing, KEY_ORDER, max_product_key(dim).first()[0])
+    numbered = keyed.select(
         F.lit(None).cast("string").alias("categoria"),
         "fabr",
         "marca",
@@ -158,3 +163,4 @@ def register_new_products(batch: DataFrame, dim: DataFrame, batch_id: str, sourc
         F.lit(batch_id).alias("last_upd_date"),
         F.lit(source).alias("fonte"),
     )
+    return held.select(numbered.columns).unionByName(numbered)

@@ -26,7 +26,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varejo.config import FeedConfig
@@ -36,7 +36,7 @@ from varejo.operators.batches import batch_rows, due_period, files_for_period, o
 from varejo.operators.facts import build_sellout_fact, conform_batch
 from varejo.operators.history import upsert_sellout_history
 from varejo.operators.products import register_new_products
-from varejo.schemas import BATCH_COL, PUBLISH_COLUMNS, RAW_FIELDS
+from varejo.schemas import BATCH_COL, PUBLISH_COLUMNS, RAW_FIELDS, SCHEMAS
 from varejo.sources.delimited import land_lines, read_delimited
 from varejo.sources.tables import Warehouse
 from varejo.sources.workbooks import ingest_workbooks
@@ -152,6 +152,7 @@ def touched_slices(wh: Warehouse, fact: DataFrame, batch: str) -> list[tuple]:
     return listed
 
 
+HISTORY_READY = "history_ready"
 SLICE_SCHEMA = "semana2_data date, store_bucket int"
 
 
@@ -171,19 +172,42 @@ def history_slices(history: DataFrame, slices: list[tuple]) -> DataFrame:
 
 
 def upsert_history(wh: Warehouse, fact: DataFrame, batch: str) -> None:
-    """Recompute only the touched slices of history, stage them, then overwrite them."""
+    """Recompute only the touched slices of history, stage them, then overwrite them.
+
+    From the moment the staged copy is whole until history has taken it over, a
+    marker tells a retry to write from that copy: history itself may be damaged.
+    """
     slices = touched_slices(wh, fact, batch)
     if not slices:
         return
     history = history_slices(wh.read_with_layout("sellout_hist"), slices)
     rewritten = upsert_sellout_history(history, fact, batch)
     staged = wh.stage(rewritten, f"{batch}/history")
+    wh.stage(wh.spark.range(1), f"{batch}/{HISTORY_READY}")
+    write_history(wh, staged, slices, batch)
+
+
+def history_was_interrupted(wh: Warehouse, batch: str) -> bool:
+    """Whether an earlier attempt stopped while it overwrote history."""
+    marker = wh.staged(f"{batch}/{HISTORY_READY}", "id long")
+    return marker is not None and marker.limit(1).count() > 0
+
+
+def resume_history(wh: Warehouse, batch: str) -> None:
+    """Finish an interrupted overwrite from the staged copy."""
+    slices = [tuple(r) for r in wh.staged(f"{batch}/history_slices", SLICE_SCHEMA).collect()]
+    write_history(wh, wh.staged(f"{batch}/history", SCHEMAS["sellout_hist"]), slices, batch)
+
+
+def write_history(wh: Warehouse, staged: DataFrame, slices: list[tuple], batch: str) -> None:
+    """Put the staged copy in place of the touched slices, then clear the marker."""
     wh.overwrite_partitions(staged, "sellout_hist")
     # A touched slice left without rows (it held only this batch's earlier rows) is emptied.
     kept = {tuple(r) for r in staged.select("semana2_data", store_bucket("cnpj_pdv")).distinct().collect()}
     emptied = [s for s in slices if s not in kept]
     if emptied:
         wh.clear_partitions("sellout_hist", emptied)
+    wh.stage(wh.spark.range(0), f"{batch}/{HISTORY_READY}")
 
 
 def publish(wh: Warehouse, fact: DataFrame) -> None:
@@ -196,13 +220,20 @@ def published_rows(wh: Warehouse) -> DataFrame:
     return wh.read("publish").select(*PUBLISH_COLUMNS)
 
 
-def commit(wh: Warehouse, batch: str | None = None) -> None:
-    """Move pending rows (of one batch, or all) to the committed log, then remove them from pending."""
+def commit(wh: Warehouse, chosen: Column | None = None) -> None:
+    """Move the chosen pending rows (or all) to the committed log, then remove them from pending."""
     pending = wh.read("pending_log")
-    add = wh.stage(rows_to_commit(pending, wh.read("load_log"), batch), f"{batch or 'all'}/commit")
-    wh.append(add, "load_log")
-    remaining = pending.where(~F.col(BATCH_COL).eqNullSafe(F.lit(batch))) if batch is not None else pending.limit(0)
-    wh.replace(wh.stage(remaining, f"{batch or 'all'}/pending_remaining"), "pending_log")
+    chosen = F.lit(True) if chosen is None else F.coalesce(chosen, F.lit(False))
+    wh.append(wh.stage(rows_to_commit(pending.where(chosen), wh.read("load_log")), "commit"), "load_log")
+    wh.replace(wh.stage(pending.where(~chosen), "pending_remaining"), "pending_log")
+
+
+def unused_batch_time(wh: Warehouse, when: datetime) -> datetime:
+    """The first second from ``when`` on whose batch id no raw row and no log row holds."""
+    tables = [wh.read(name).select(BATCH_COL) for name in ("sellout_raw", "load_log", "pending_log")]
+    while any(t.where(F.col(BATCH_COL) == format_batch_id(when)).limit(1).count() for t in tables):
+        when += timedelta(seconds=1)
+    return when
 
 
 def register_batch(
@@ -212,7 +243,7 @@ def register_batch(
     ``resume``, otherwise a new pending row under the run time's batch id."""
     batch = open_batch(wh.read("pending_log"), feed.feed, delivery.period) if resume else None
     if batch is None:
-        when = run_time or now()
+        when = unused_batch_time(wh, run_time or now())
         batch = format_batch_id(when)
         wh.append(pending_row(wh.spark, feed.feed, delivery.file_name, delivery.period, when), "pending_log")
     return batch
@@ -234,14 +265,13 @@ def run_batch(
     delivery: Delivery,
     run_time: datetime | None = None,
     resume: bool = True,
-    commit_all: bool = True,
     stop_after: str | None = None,
     lander: Lander = land_from_lines,
 ) -> LoadSummary | None:
     """Load one delivery file as a batch; return its summary, or None when stopped early.
 
-    ``resume`` reuses an open pending batch of the same period; ``commit_all``
-    commits every pending row (otherwise only this batch's).  ``stop_after``
+    ``resume`` reuses an open pending batch of the same period and commits all
+    of the feed's pending rows of that period (otherwise only this batch's).  ``stop_after``
     names the last step to run, leaving the batch pending (for example to
     review the staged fact before it is published).  ``lander`` turns the
     delivery into raw rows when the batch has none yet.
@@ -261,6 +291,12 @@ def run_batch(
     if stop_after == "land":
         return None
 
+    if history_was_interrupted(wh, batch):
+        # The staged products and fact belong to the staged history.
+        new, fact = (wh.spark.read.parquet(wh.path(f"_staging/{batch}/{k}")) for k in ("new_products", "fact"))
+        resume_history(wh, batch)
+        return finish_batch(wh, feed, delivery, batch, raw, new, fact, resume, stop_after)
+
     new = register_products(wh, feed, batch)
     if stop_after == "products":
         return None
@@ -270,6 +306,21 @@ def run_batch(
         return None
 
     upsert_history(wh, fact, batch)
+    return finish_batch(wh, feed, delivery, batch, raw, new, fact, resume, stop_after)
+
+
+def finish_batch(
+    wh: Warehouse,
+    feed: FeedConfig,
+    delivery: Delivery,
+    batch: str,
+    raw: DataFrame,
+    new: DataFrame,
+    fact: DataFrame,
+    whole_period: bool,
+    stop_after: str | None,
+) -> LoadSummary | None:
+    """Publish and commit a batch whose history is written."""
     if stop_after == "history":
         return None
 
@@ -281,8 +332,8 @@ def run_batch(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("product_id").isNull(), 1)).alias("keyless")
     ).first()
     summary = LoadSummary(
-        period=period,
-        file_name=file_name,
+        period=delivery.period,
+        file_name=delivery.file_name,
         batch_id=batch,
         raw_rows=raw.count(),
         fact_rows=fact_counts["rows"],
@@ -290,7 +341,8 @@ def run_batch(
         rows_without_product=fact_counts["keyless"],
         history_rows=wh.read("sellout_hist").count(),
     )
-    commit(wh, None if commit_all else batch)
+    own = F.col(BATCH_COL) == batch
+    commit(wh, (F.col("sourcefile") == feed.feed) & (F.col("semana_fim") == delivery.period) | own if whole_period else own)
     wh.release_staged(f"{batch}/")
     return summary
 
@@ -311,7 +363,13 @@ def load_next_delivery(
     stop_after: str | None = None,
     lander: Lander = land_from_lines,
 ) -> LoadSummary | None:
-    """Load the feed's next due delivery; None when no file is due."""
+    """Finish the feed's newest open batch, or else load its next due delivery.
+
+    None when no batch is open and no file is due.
+    """
+    opened = open_delivery(wh, feed)
+    if opened is not None:
+        return run_batch(wh, feed, opened, run_time, stop_after=stop_after, lander=lander)
     period = due_period(wh.read("delivery_files"), wh.read("load_log"), feed.feed, feed.file_token, start_period)
     delivery = delivery_for(wh, feed, period)
     if delivery is None:
@@ -347,7 +405,18 @@ def reload_period(
     delivery = delivery_for(wh, feed, period)
     if delivery is None:
         return None
-    return run_batch(wh, feed, delivery, run_time, resume=False, commit_all=False, lander=lander)
+    return run_batch(wh, feed, delivery, run_time, resume=False, lander=lander)
+
+
+def open_delivery(wh: Warehouse, feed: FeedConfig) -> Delivery | None:
+    """The delivery of the feed's newest pending batch, if one is pending."""
+    pending = wh.read("pending_log").where(F.col("sourcefile") == feed.feed)
+    newest = pending.orderBy(F.col(BATCH_COL).desc()).limit(1).collect()
+    if not newest:
+        return None
+    row = newest[0]
+    listed = wh.read("delivery_files").where(F.col("file_name") == F.lit(row.targettable)).select("path").limit(1).collect()
+    return Delivery(row.semana_fim, row.targettable, listed[0].path if listed else None)
 
 
 def restart_failed_load(
@@ -355,13 +424,6 @@ def restart_failed_load(
 ) -> LoadSummary | None:
     """Finish the feed's newest pending batch, whichever step it stopped after.
 
-    With nothing pending this is an ordinary ``load_next_delivery``.
+    With nothing pending this is an ordinary ``load_next_delivery``, which resumes too.
     """
-    pending = wh.read("pending_log").where(F.col("sourcefile") == feed.feed)
-    newest = pending.orderBy(F.col(BATCH_COL).desc()).limit(1).collect()
-    if not newest:
-        return load_next_delivery(wh, feed, run_time, lander=lander)
-    row = newest[0]
-    listed = wh.read("delivery_files").where(F.col("file_name") == F.lit(row.targettable)).select("path").limit(1).collect()
-    delivery = Delivery(row.semana_fim, row.targettable, listed[0].path if listed else None)
-    return run_batch(wh, feed, delivery, run_time, lander=lander)
+    return load_next_delivery(wh, feed, run_time, lander=lander)
