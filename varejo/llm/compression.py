@@ -1,4 +1,7 @@
-"""Quality scores from how well dictionaries of good and bad text compress a text."""
+"""Quality scores from how well dictionaries of good and bad text compress a text.
+
+Rows without an id are left out.
+"""
 
 from __future__ import annotations
 
@@ -97,7 +100,7 @@ def score_documents(docs: DataFrame, model: CompressionModel) -> DataFrame:
             found = np.array([measure(t, compressors) for t in batch.text]).reshape(-1, 3)
             yield pd.DataFrame({"doc_id": batch.doc_id, "score": model.scores(found)})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    return docs.select("doc_id", "text").filter("doc_id is not null").mapInPandas(score, "doc_id long, score double")
 
 
 def scored(docs: DataFrame, known: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Find licence notices in texts by votes of word runs along offset diagonals."""
+"""Find licence notices in texts by votes of word runs along offset diagonals.
+
+Rows without an id are left out.
+"""
 
 from __future__ import annotations
 
@@ -55,6 +58,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     put in or left out do no harm. A span counts if its runs cover LEAST_COVER of the
     notice's words; score is the best cover, and 1 where a phrase stands.
     """
+    docs = docs.filter("doc_id is not null")
     runs = word_runs(docs.select("doc_id", "text"))
     phrase = F.lit(None)
     for label, text in PHRASES.items():

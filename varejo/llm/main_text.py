@@ -3,6 +3,8 @@
 A page is cut into text blocks. A classifier's log odds tie each block to one of two
 terminals; edges between neighbours in the page and under one parent make parting them
 cost something. The minimum cut labels all blocks at once.
+
+Rows without an id are left out.
 """
 
 from __future__ import annotations
@@ -200,7 +202,7 @@ def extract(pages: DataFrame) -> DataFrame:
             found = [main_text(p, weights) for p in batch.html]
             yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url, "text": found, "n_chars": [len(t) for t in found]})
 
-    return pages.select("page_id", "url", "html").mapInPandas(texts, "page_id long, url string, text string, n_chars long")
+    return pages.select("page_id", "url", "html").filter("page_id is not null").mapInPandas(texts, "page_id long, url string, text string, n_chars long")
 
 
 def main_texts_of_corpus(spark: SparkSession, tables: str) -> DataFrame:

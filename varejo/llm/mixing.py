@@ -1,4 +1,7 @@
-"""Mix sources to target weights by a low-discrepancy schedule of equal blocks of words."""
+"""Mix sources to target weights by a low-discrepancy schedule of equal blocks of words.
+
+Rows without an id are left out.
+"""
 
 from __future__ import annotations
 
@@ -63,37 +66,38 @@ def schedule(targets: DataFrame) -> DataFrame:
 def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(documents, segments) of the mix of doc_id, text and source.
 
-    documents: doc_id, source_no, size, source_size, target. segments: slot, doc_id,
-    first_word, words: which words of which document fill each slot. A source's
+    documents: doc_id, start, source_no, size, source_size, target. segments: slot, doc_id,
+    start, first_word, words: which words of which document fill each slot. A source's
     documents are shuffled by hash and laid end to end in blocks; its slots take the
     blocks in turn, at most MOST_REPEATS times. Empty and null texts have size 0 and
     fill nothing; an empty table gives empty results.
     """
-    sizes = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+    sizes = stored(docs.filter("doc_id is not null").select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = stored(source_targets(sizes), "targets")
     sources = F.broadcast(targets) if targets.count() <= 100_000 else targets
     known = sizes.join(sources, sizes.source.eqNullSafe(targets.source)).select("doc_id", "source_no", "size", "source_size", "target", "base")
     placed = stored(running_total(known.withColumn("mixed", F.xxhash64("doc_id")), "size", ["source_no", "mixed", "doc_id"], "start"), "placed")
     begin = F.col("start") - F.col("base")
-    parts = placed.filter("size > 0").select("doc_id", "source_no", "size", begin.alias("begin"), F.explode(F.sequence(F.floor(begin / BLOCK_WORDS), F.floor((begin + F.col("size") - 1) / BLOCK_WORDS))).alias("block"))
+    parts = placed.filter("size > 0").select("doc_id", "source_no", "size", "start", begin.alias("begin"), F.explode(F.sequence(F.floor(begin / BLOCK_WORDS), F.floor((begin + F.col("size") - 1) / BLOCK_WORDS))).alias("block"))
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
     slots = schedule(targets).join(sources.select("source_no", "source_size"), "source_no").filter(F.col("rank") < blocks * MOST_REPEATS).select("slot", "source_no", (F.col("rank") % blocks).alias("block"))
     low = F.greatest(F.col("block") * BLOCK_WORDS, F.col("begin"))
     high = F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("begin") + F.col("size"))
-    segments = parts.join(slots, ["source_no", "block"]).select("slot", "doc_id", (low - F.col("begin")).alias("first_word"), (high - low).alias("words"))
-    return placed.select("doc_id", "source_no", "size", "source_size", "target"), segments
+    segments = parts.join(slots, ["source_no", "block"]).select("slot", "doc_id", "start", (low - F.col("begin")).alias("first_word"), (high - low).alias("words"))
+    return placed.select("doc_id", "start", "source_no", "size", "source_size", "target"), segments
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mix takes."""
     documents, segments = mix(docs)
-    taken = segments.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return documents.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    taken = segments.groupBy("doc_id", "start").agg(F.sum("words").alias("taken"))
+    return documents.join(taken, ["doc_id", "start"], "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them, to the nearest whole document."""
-    copies = taken_words(docs).filter("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).filter("_copies > 0")
+    copies = taken_words(docs).filter("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    copies = copies.groupBy("doc_id").agg(F.max("_copies").alias("_copies")).filter("_copies > 0")
     return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 

@@ -4,6 +4,8 @@ Two small collections of bands are computed for each document. Table keys combin
 band of one with a band of the other, so BANDS^2 tables cost 2 * BANDS bands of
 hashing. Documents that share a key fall into one family; all pairs of a family are
 compared on whole shingle sets, in blocks of bounded size.
+
+Rows without an id are left out.
 """
 
 from __future__ import annotations
@@ -61,7 +63,7 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
                     sums[full] = np.stack([np.add.reduceat(mixed(every + np.uint64(k)), starts) for k in (1, 2)], 1)
                 yield pd.DataFrame({"doc_id": ids, "n_shingles": [len(s) for s in sets], "sum1": sums[:, 0].astype(np.int64), "sum2": sums[:, 1].astype(np.int64), "bands": list(bands.astype(np.int64))})
 
-    return docs.select("doc_id", "text").mapInPandas(rows, "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>")
+    return docs.select("doc_id", "text").filter("doc_id is not null").mapInPandas(rows, "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>")
 
 
 def linked(sets: list[np.ndarray]) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 Each vector's quantisation error is known, so a tile product bounds every cosine from
 both sides. Only pairs whose bounds leave the answer open are computed in full.
+
+Rows without an id are left out.
 """
 
 from __future__ import annotations
@@ -85,14 +87,14 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
                     rows.append((vec_id, len(x), (x / top / np.linalg.norm(x / top)).tobytes()))
             yield pd.DataFrame(rows, columns=["vec_id", "size", "unit"])
 
-    known = stored(vectors.select("vec_id", "embedding").mapInPandas(units, "vec_id long, size int, unit binary"), "units")
+    known = stored(vectors.select("vec_id", "embedding").filter("vec_id is not null").mapInPandas(units, "vec_id long, size int, unit binary"), "units")
     tiles = known.count() // TILE + 1
     tiled = known.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(tiles)))
     paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     found = stored(paired.groupBy("size", "low", "high").applyInPandas(compare_tiles, "vec_id long, n long, least long"), "close")
     joined = components(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "vec_id")
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    out = vectors.select("vec_id").join(counts, "vec_id", "left").join(joined, "vec_id", "left")
+    out = vectors.select("vec_id").filter("vec_id is not null").join(counts, "vec_id", "left").join(joined, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
 

@@ -1,4 +1,7 @@
-"""Pack documents of token ids into as few fixed-length sequences as possible."""
+"""Pack documents of token ids into as few fixed-length sequences as possible.
+
+Rows without an id are left out.
+"""
 
 from __future__ import annotations
 
@@ -34,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = S
                 rows += [(doc_id, k, at, len(part := ids[at : at + capacity]), zlib.crc32(part.astype("<u4").tobytes())) for k, at in enumerate(range(0, len(ids), capacity))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return docs.select("doc_id", "text").filter("doc_id is not null").mapInPandas(cut, PIECES)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

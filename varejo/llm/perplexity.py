@@ -3,6 +3,8 @@
 The model predicts each character's class from the three before it, with modified
 Kneser-Ney smoothing. Spark counts the n-grams of all documents. Classes are 64, so
 there are at most 2^24 n-grams at any corpus size, and the tables fit each executor.
+
+Rows without an id are left out.
 """
 
 from __future__ import annotations
@@ -161,7 +163,7 @@ def measure(docs: DataFrame, model: NgramModel) -> DataFrame:
                 at += len(part)
                 yield pd.DataFrame({"doc_id": own.doc_id.to_numpy(), "lang": own.lang.to_numpy()} | one(part))
 
-    return docs.select("doc_id", "lang", "text").mapInPandas(rows, MEASURES)
+    return docs.select("doc_id", "lang", "text").filter("doc_id is not null").mapInPandas(rows, MEASURES)
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def select_ends(n: int, width: int, low: bytes, high: bytes) -> np.ndarray:
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode whole texts in ascending doc_id order and write them to a new folder.
 
-    Null texts count as empty and hold only the end id. Columns other than doc_id
+    Null texts count as empty and hold only the end id; rows without a doc_id are left out. Columns other than doc_id
     and text are ignored; an empty table gives an empty folder of files.
     """
 
@@ -67,7 +67,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         if names:
             yield segment()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").filter("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInPandas(segments, SEGMENT).write.parquet(path)
 
 
