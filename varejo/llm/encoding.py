@@ -8,13 +8,15 @@ from collections.abc import Iterable
 import numpy as np
 
 SEPARATOR = "<|startoftext|>"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_200_000
+POINTS = b".,"
+LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz")
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins text across ASCII white space.
+    """Encodes texts with a tokenizer that lower-cases and never joins text across ASCII white space.
 
-    Such a tokenizer gives a text the ids of its words one after another, so a
+    It must also part a full stop or comma from the letter before it. Such a tokenizer gives a text the ids of its words one after another, so a
     cache of words replaces most of the work. The cache is emptied when it holds
     CACHED_WORDS words, which bounds memory and changes no result.
     """
@@ -26,25 +28,35 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
         self.known: dict[bytes, bytes] = {}
+        self.points = {b: self._ids(chr(b)).tobytes() for b in POINTS}
 
     def encode(self, text: str | None, end_id: int) -> np.ndarray:
         """Ids of one text (null reads as empty) followed by end_id, as uint32."""
-        words = (text or "").encode("utf-8", "replace").split()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
+        raw = (text or "").encode("utf-8", "replace")
+        words = (raw if b"<|" in raw else raw.lower()).split()
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list(dict.fromkeys(words))
+            new = set(words)
         self._learn(new)
         ids = b"".join(map(self.known.__getitem__, words))
         return np.append(np.frombuffer(ids, np.uint32), np.uint32(end_id))
 
     def _learn(self, words: Iterable[bytes]) -> None:
-        plain = []
+        pointed, plain = [], set()
         for word in words:
             if b"<|" in word:  # may hold the separator itself
                 self.known[word] = self._ids(word.decode()).tobytes()
+            elif len(word) > 1 and word[-1] in POINTS and word[-2] in LETTERS:
+                pointed.append(word)
+                plain.add(word[:-1])
             else:
-                plain.append(word)
+                plain.add(word)
+        plain = list(plain.difference(self.known))
+        self._encode(plain)
+        self.known.update((w, self.known[w[:-1]] + self.points[w[-1]]) for w in pointed)
+
+    def _encode(self, plain: list[bytes]) -> None:
         if not plain:
             return
         ids = self._ids(SEPARATOR.join(w.decode() for w in plain))
@@ -55,3 +67,16 @@ class WordEncoder:
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def word_encoder(path: str) -> WordEncoder:
+    """This process's encoder for a tokenizer file, kept from task to task.
+
+    It is kept beside the tokenizers library, since this module may be sent to workers by value.
+    """
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_word_encoders", {})
+    if path not in kept:
+        kept[path] = WordEncoder(path)
+    return kept[path]

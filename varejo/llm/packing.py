@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varejo.llm.encoding import WordEncoder
+from varejo.llm.encoding import word_encoder
 from varejo.llm.storage import stored
 
 SEQUENCE_TOKENS = 4096
@@ -29,7 +29,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = S
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.doc_id, batch.text):

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varejo.llm.encoding import WordEncoder
+from varejo.llm.encoding import word_encoder
 from varejo.llm.storage import new_folder
 
 SEGMENT_IDS = 1 << 20
@@ -49,7 +49,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, names, arrays, held = WordEncoder(tokenizer), [], [], 0
+        encoder, names, arrays, held = word_encoder(tokenizer), [], [], 0
         wide = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else np.uint32
 
         def segment() -> pd.DataFrame:
