@@ -39,6 +39,6 @@ def test_shared_strings_skipped_cells_and_numbers(spark):
     got = {r.row_no: r for r in ingest_workbooks(spark, folder, MERCADO_AURORA, header_rows=1).collect()}
     assert set(got) == {2, 4}
     r2 = got[2]
-    assert (r2.cod_loja, r2.loja, r2.bandeira, r2.ano, r2.mes, r2.venda_valor, r2.tickets) == ("7", "", "Aurora Vila", "2018", "6", "10.5", "3")
-    assert r2.cnpj == "" and r2.file_name == "201806_AURORA_CNPJ.xlsx"
-    assert got[4].cod_loja == "" and got[4].loja is None and got[4].bandeira is None
+    assert (r2.cod_loja, r2.loja, r2.bandeira, r2.ano, r2.mes, r2.venda_valor, r2.tickets) == ("7", None, "Aurora Vila", "2018", "6", "10.5", "3")
+    assert r2.cnpj is None and r2.file_name == "201806_AURORA_CNPJ.xlsx"
+    assert got[4].cod_loja is None and got[4].loja is None and got[4].bandeira is None

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varejo.config import MERCADO_AURORA, FeedConfig
 from varejo.jobs.steps import batch_fact
-from varejo.operators import audits, batches, reports
+from varejo.operators import audits, batches, deliveries, reports, suggestions
+from varejo.sources.delimited import parse_lines
 from varejo.sources.tables import TableFolder
+from varejo.sources.workbooks import decode_workbooks
+
+SALES_SHEET = "Vendas"
 
 
 def batch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,3 +126,34 @@ def store_state_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sellout_by_product_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and hectolitres per product key and month from history."""
     return reports.sellout_by_product_month(TableFolder(spark, tables_dir).read("sellout_hist"))
+
+
+def same_store_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like-for-like growth of each manufacturer over stores that sold it a year earlier too."""
+    return reports.same_store_growth(TableFolder(spark, tables_dir).read("sellout_hist"))
+
+
+def history_slice_sizes(spark: SparkSession, tables_dir: str, feed: FeedConfig = MERCADO_AURORA) -> DataFrame:
+    """History and the current batch's incoming rows by month and store bucket."""
+    history = TableFolder(spark, tables_dir).read("sellout_hist")
+    return reports.history_slice_sizes(history, batch_fact(spark, tables_dir, feed))
+
+
+def suggest_brand_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known description most like each one that the brand map lacks."""
+    t = TableFolder(spark, tables_dir)
+    return suggestions.suggest_brand_matches(t.read("sellout_raw"), t.read("brand_map"))
+
+
+def ingest_workbooks(spark: SparkSession, tables_dir: str, feed: FeedConfig = MERCADO_AURORA) -> DataFrame:
+    """Raw rows of the workbooks whose file names the landing listing holds as the feed's deliveries."""
+    t = TableFolder(spark, tables_dir)
+    accepted = batches.discover_delivery_files(t.read("delivery_files"), feed.file_token).select("file_name")
+    files = t.read("delivery_workbooks").join(accepted, "file_name", "left_semi")
+    return decode_workbooks(files, feed, header_rows=1, sheet_name=SALES_SHEET)
+
+
+def reconcile_delivery_text(spark: SparkSession, tables_dir: str, feed: FeedConfig = MERCADO_AURORA) -> DataFrame:
+    """What the text form of the deliveries lost or changed against their workbooks."""
+    lines = parse_lines(TableFolder(spark, tables_dir).read("feed_lines"), feed, keep=("file_name",))
+    return deliveries.reconcile_delivery_text(ingest_workbooks(spark, tables_dir, feed), lines)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varejo.functions.tax import tax_number
 from varejo.functions.text import norm0
 from varejo.operators.history import history_key
-from varejo.schemas import BATCH_COL
+from varejo.schemas import BATCH_COL, HISTORY_STORE_BUCKETS
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++ with 2^14 registers):
 # two standard deviations stay well within 5%, and small groups rarely see a register collision.
@@ -62,3 +63,37 @@ def sellout_by_product_month(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("cnpj_pdv").alias("stores"),
     )
+
+
+def same_store_growth(history: DataFrame) -> DataFrame:
+    """Each manufacturer's month against the same month a year earlier, over stores that sold it in both.
+
+    New and closed stores would otherwise pass for growth or decline.
+    """
+    sales = history.select("semana2_data", norm0("fabricante").alias("maker"), tax_number("cnpj_pdv").alias("store"), "faturamento_sem2")
+    sales = sales.dropna().groupBy("semana2_data", "maker", "store").agg(F.sum("faturamento_sem2").alias("revenue"))
+    # Each month's sales count once as this year's and once as next year's comparison.
+    nothing = F.lit(None).cast("double")
+    roles = F.array(
+        F.struct("semana2_data", "revenue", nothing.alias("revenue_before")),
+        F.struct(F.add_months("semana2_data", 12).alias("semana2_data"), nothing.alias("revenue"), F.col("revenue").alias("revenue_before")),
+    )
+    both = sales.select("maker", "store", F.explode(roles).alias("r")).select("maker", "store", "r.*")
+    both = both.groupBy("semana2_data", "maker", "store").agg(F.sum("revenue").alias("revenue"), F.sum("revenue_before").alias("revenue_before")).dropna()
+    growth = both.groupBy("semana2_data", "maker").agg(
+        F.count(F.lit(1)).alias("stores"), F.sum("revenue").alias("revenue"), F.sum("revenue_before").alias("revenue_before")
+    )
+    return growth.withColumn("ratio", F.when(F.col("revenue_before") > 0, F.col("revenue") / F.col("revenue_before")))
+
+
+def history_slice_sizes(history: DataFrame, fact: DataFrame) -> DataFrame:
+    """Rows and batches of history, and incoming fact rows, by month and store bucket.
+
+    A restated key keeps its month and store, so only slices with incoming rows are rewritten.
+    """
+    bucket = (tax_number("cnpj_pdv") % HISTORY_STORE_BUCKETS).cast("int").alias("bucket")
+    held = history.select("semana2_data", bucket, F.lit(1).alias("held"), BATCH_COL)
+    new = fact.select("semana2_data", bucket, F.lit(0).alias("held"), F.lit(None).cast("string").alias(BATCH_COL))
+    return held.unionByName(new).groupBy("semana2_data", "bucket").agg(
+        F.sum("held").alias("rows"), F.countDistinct(BATCH_COL).alias("batches"), F.sum(1 - F.col("held")).alias("incoming")
+    )

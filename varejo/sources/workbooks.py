@@ -7,10 +7,10 @@ is decoded by one task, but its sheet is parsed as a stream of XML events and
 rows are emitted in bounded chunks, so a large sheet never sits in memory as
 a whole.
 
-Layout assumed: the first sheet holds the 18 raw fields in order, after
-``header_rows`` header rows.  Within a row, a skipped cell before the last
-filled one is '' and cells after it are missing (NULL), as in the text form;
-a cell whose text is the null token is NULL.  Whole numbers are written
+Layout assumed: the named sheet, or else the first, holds the 18 raw fields in
+order, after ``header_rows`` header rows.  An absent cell is NULL, one without a
+value is '', and a cell whose text is the null token is NULL.  Rows in which no
+cell has a value are left out.  Whole numbers are written
 without a decimal part ('6', not '6.0'), so month and year cells read the
 same as their text form.
 """
@@ -56,16 +56,19 @@ def _text(elem) -> str:
     return "".join(t.text or "" for t in elem.iter(_MAIN + "t"))
 
 
-def _first_sheet(zf: zipfile.ZipFile) -> str:
+def _sheet_path(zf: zipfile.ZipFile, name: str | None) -> str:
     book = ET.fromstring(zf.read("xl/workbook.xml"))
-    sheet = book.find("m:sheets/m:sheet", _NS)
+    sheets = book.findall("m:sheets/m:sheet", _NS)
+    sheet = next((s for s in sheets if name is None or s.get("name") == name), None)
+    if sheet is None:
+        raise ValueError(f"workbook has no sheet {name or ''}".rstrip())
     rel_id = sheet.get("{%s}id" % _NS["r"])
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.findall("rel:Relationship", _NS):
         if rel.get("Id") == rel_id:
             target = rel.get("Target")
             return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-    raise ValueError("workbook has no first sheet")
+    raise ValueError("workbook lists a sheet that it does not hold")
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -93,11 +96,11 @@ def _cell_value(cell, shared: list[str]) -> str:
     return str(int(number)) if number.is_integer() and "e" not in raw.lower() else raw
 
 
-def workbook_rows(content: bytes, header_rows: int = 0) -> Iterator[tuple[int, list[str]]]:
-    """(row number, cell texts up to the last filled cell) of the first sheet."""
+def workbook_rows(content: bytes, header_rows: int = 0, sheet_name: str | None = None) -> Iterator[tuple[int, list[str | None]]]:
+    """(row number, cell texts up to the last cell, None where a cell is absent) of one sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
-        with zf.open(_first_sheet(zf)) as sheet:
+        with zf.open(_sheet_path(zf, sheet_name)) as sheet:
             seen = 0
             for _, elem in ET.iterparse(sheet, events=("end",)):
                 if elem.tag != _MAIN + "row":
@@ -111,17 +114,21 @@ def workbook_rows(content: bytes, header_rows: int = 0) -> Iterator[tuple[int, l
                 elem.clear()
                 if seen <= header_rows:
                     continue
-                width = max(cells) + 1 if cells else 0
-                yield number, [cells.get(i, "") for i in range(width)]
+                if any(cells.values()):
+                    yield number, [cells.get(i) for i in range(max(cells) + 1)]
 
 
-def _decode(batches: Iterator[pd.DataFrame], header_rows: int, null_token: str) -> Iterator[pd.DataFrame]:
+def _decode(
+    batches: Iterator[pd.DataFrame], header_rows: int, null_token: str, sheet_name: str | None = None, skip_broken: bool = False
+) -> Iterator[pd.DataFrame]:
     width = len(RAW_FIELDS)
     for files in batches:
         for path, content in zip(files["path"], files["content"]):
+            if skip_broken and not zipfile.is_zipfile(io.BytesIO(content)):
+                continue
             name = posixpath.basename(path)
             chunk = []
-            for number, cells in workbook_rows(bytes(content), header_rows):
+            for number, cells in workbook_rows(bytes(content), header_rows, sheet_name):
                 fields = [None if c == null_token else c for c in cells[:width]]
                 fields += [None] * (width - len(fields))
                 chunk.append([path, name, number, *fields])
@@ -150,3 +157,14 @@ def ingest_workbooks(
     # spark.sql.files.maxPartitionBytes (or one larger file), which bounds the bytes a task holds.
     null_token = feed.null_token
     return files.mapInPandas(lambda it: _decode(it, header_rows, null_token), OUTPUT_SCHEMA)
+
+
+def decode_workbooks(files: DataFrame, feed: FeedConfig, header_rows: int, sheet_name: str) -> DataFrame:
+    """Raw feed rows of workbooks held in a table of path and content.
+
+    Uploads that broke off are no readable archives and give no rows; compare the
+    result with another form of the delivery to see what they lack.
+    """
+    null_token = feed.null_token
+    dealt = files.select("path", "content").repartition("path")
+    return dealt.mapInPandas(lambda it: _decode(it, header_rows, null_token, sheet_name, skip_broken=True), OUTPUT_SCHEMA)
