@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from varejo.llm import compression, licenses, main_text, mixing, near_duplicates, near_vectors, packing, perplexity, token_files, toxicity
+from varejo.llm.labelled import training_sample
 from varejo.llm.storage import new_folder
 
 TOKENIZER = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
@@ -135,6 +136,23 @@ def test_classifiers_learn_and_take_empty_samples():
     assert none.scores(np.array([compression.measure(None, none.compressors())])) == 0.5
 
 
+def test_training_takes_each_labelled_id_once(spark, docs):
+    labels = spark.createDataFrame([(k, [0, 1, None][k % 3]) for k in range(20)] + [(3, 0), (3, 1), (None, 1)], "doc_id long, quality int")
+    found = training_sample(docs.union(docs), labels, "quality", 5, 100)
+    wanted = [k for k in range(len(TEXTS)) if (k % 3 < 2) and zlib.crc32(str(k).encode()) % 3 != 1]
+    assert found.doc_id.tolist() == wanted
+    assert found.label.tolist() == [1 if k == 3 else k % 3 for k in wanted]
+    assert found.text.str.len().max() <= 100
+
+
+def test_good_documents_keep_their_rows_whole(spark, docs):
+    labels = spark.createDataFrame([(k, int(k in (4, 5, 6, 7))) for k in range(len(TEXTS))], "doc_id long, quality int")
+    good = {r.doc_id for r in compression.scored(docs, labels).filter("score >= 0.5").collect()}
+    found = compression.good_documents(docs, labels)
+    assert found.schema == docs.schema
+    assert sorted(found.collect(), key=lambda r: r.doc_id) == [r for r in docs.collect() if r.doc_id in good]
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for found in (near_duplicates.near_duplicates(none), perplexity.judge(none), mixing.taken_words(none), licenses.find_licenses(none), packing.pack(packing.token_pieces(none, TOKENIZER, 1))):

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,19 +104,26 @@ def score_documents(docs: DataFrame, model: CompressionModel) -> DataFrame:
     return docs.select("doc_id", "text").filter("doc_id is not null").mapInPandas(score, "doc_id long, score double")
 
 
-def scored(docs: DataFrame, known: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train on the known documents' quality labels and score docs."""
-    return score_documents(docs, train(training_sample(known, labels, "quality", PER_CLASS, MOST_CHARS)))
+def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Train on the documents' quality labels and score all documents."""
+    return score_documents(docs, train(training_sample(docs, labels, "quality", PER_CLASS, MOST_CHARS)))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score 0.5 or more, all columns kept."""
-    good = scored(docs, docs, labels).filter("score >= 0.5").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    """The documents that score 0.5 or more, all columns kept; each row is judged in place, without a join."""
+    model = train(training_sample(docs, labels, "quality", PER_CLASS, MOST_CHARS))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = model.compressors()
+        for batch in batches:
+            found = np.array([measure(t, compressors) for t in batch.column("text").to_pylist()]).reshape(-1, 3)
+            yield batch.filter(pa.array(model.scores(found) >= 0.5))
+
+    return docs.filter("doc_id is not null").mapInArrow(keep, docs.schema)
 
 
 def quality_of_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """Train on the labelled documents that may be learned, then score all documents."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    found = scored(docs, docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    found = scored(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
