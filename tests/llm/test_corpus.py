@@ -119,6 +119,16 @@ def test_main_text_leaves_boilerplate():
     assert main_text.main_text(None, main_text.train([None])) == ""
 
 
+def test_names_around_an_article_do_not_hide_it():
+    article = "<article class='post tag-search'><h1>Title</h1><p>The first paragraph, long enough.</p><section id='related-work'><p>Others did this before, in two ways.</p></section></article>"
+    wanted = "Title\nThe first paragraph, long enough.\nOthers did this before, in two ways."
+    # A made-up comment, marked up like those of common blog software.
+    rest = "<nav><a href=x>Home</a></nav><section id='comments'><ol class='comment-list'><li><article class='comment-body'><div>Nice!</div></article></ol></section><footer>(c)</footer>"
+    weights = main_text.train([f"<body>{article}{rest}"])
+    for start in ("<body>", "<body class='single right-sidebar'>", "<html class='has-fixed-header'><body>", "<body><div class='content-sidebar-wrap'>", "<body><form id='page'>"):
+        assert main_text.main_text(start + article + rest, weights) == wanted
+
+
 def test_classifiers_learn_and_take_empty_samples():
     rng = np.random.default_rng(1)
     clean = [" ".join(rng.choice([f"w{k}" for k in range(300)], 80)) for _ in range(400)]

@@ -46,19 +46,31 @@ class Block:
     tag: str
     parent: int
     depth: int
-    hint: int  # of the nearest telling ancestor: 1 content, -1 boilerplate, 0 unknown
+    place: int  # of the nearest telling element: 1 content, -1 boilerplate, 0 unknown
+    names: tuple[int, ...]  # elements around it, up to its article, named like boilerplate
+
+    @property
+    def hint(self) -> int:
+        """What the elements around it tell: 1 content, -1 boilerplate, 0 unknown or in doubt."""
+        return max(-1, self.place - len(self.names))
 
 
 def blocks_of(page: str) -> list[Block]:
-    """Text blocks in page order; missing end tags and a page that breaks off do no harm."""
-    stack, out, parts, linked, serial = [("", 0, 0)], [], [], 0, 0  # (tag, its number, hint)
+    """Text blocks in page order; missing end tags and a page that breaks off do no harm.
+
+    An article or main element starts afresh: names around it, such as a layout's
+    "right-sidebar", tell nothing about it. Only a later article in a part for
+    boilerplate, such as a comment among comments, stays what that part is.
+    """
+    stack, out, parts, linked, serial = [("", 0, 0, ())], [], [], 0, 0  # (tag, its number, place, names)
+    holders = set()  # elements that hold an article
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            holders = [x for x in stack if x[0] not in INLINE]
-            out.append(Block(text, linked, holders[-1][0], holders[max(0, len(holders) - 2)][1], len(holders), stack[-1][2]))
+            around = [x for x in stack if x[0] not in INLINE]
+            out.append(Block(text, linked, around[-1][0], around[max(0, len(around) - 2)][1], len(around), *stack[-1][2:]))
         parts.clear()
         linked = 0
 
@@ -107,15 +119,21 @@ def blocks_of(page: str) -> list[Block]:
             if stack[-1][0] in CLOSES.get(tag, ()):
                 stack.pop()
             serial += 1
-            hint = stack[-1][2]
-            if tag in CONTENT:
-                hint = 1 if hint >= 0 else hint
-            elif tag in BOILERPLATE or tag == "header" and hint <= 0 or m[3] and any(BAD_NAMES.search("".join(filter(None, x))) for x in NAMES.findall(m[3])):
-                hint = -1
-            stack.append((tag, serial, hint))
+            place, names = stack[-1][2:]
+            named = m[3] and tag not in ("html", "body", "main") and any(BAD_NAMES.search("".join(filter(None, x))) for x in NAMES.findall(m[3]))
+            if tag in CONTENT and not (holders and (place < 0 or named and names)):
+                place, names = 1, ()
+                holders.update(x[1] for x in stack)
+            elif tag in BOILERPLATE or tag == "header" and place <= 0:
+                place = -1
+            elif named:
+                names = (*names, serial)
+            stack.append((tag, serial, place, names))
     if hidden is None and at < len(page):
         add(re.sub(r"<[^>]*\Z", "", page[at:]))
     flush()
+    for b in out:
+        b.names = tuple(k for k in b.names if k not in holders)
     return out
 
 
