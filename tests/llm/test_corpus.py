@@ -129,6 +129,16 @@ def test_names_around_an_article_do_not_hide_it():
         assert main_text.main_text(start + article + rest, weights) == wanted
 
 
+def test_text_can_outweigh_its_place():
+    passage = "A longer passage of plain text, with commas, that goes on for a while. It tells something."
+    # Made-up adverts: some with a telling name, one without in the midst of an article.
+    page = "<nav><ul>{2}</ul></nav><div class='ad'>{3}</div><article><h1>Title</h1><p>{0}</p>{1}<p>{0}</p></article><footer>(c) {3}</footer>"
+    links = [f"<li><a href=x>{'News of today '[: 4 + k]}</a></li>" for k in range(9)]
+    weights = main_text.train([page.format(passage[: 9 + k] + ".", "", "".join(links), passage[: 5 + k // 2]) for k in range(80)] * 5)
+    for inner, kept in (("<div><a href=x>Buy now and save 50 percent</a></div>", []), (f"<ul><li>{passage}</li><li>Short item</li></ul>", [passage, "Short item"]), (f"<div class='share'>{passage}</div>", [passage])):
+        assert main_text.main_text(page.format(passage, inner, links[0], "Buy this"), weights).split("\n") == ["Title", passage, *kept, passage]
+
+
 def test_classifiers_learn_and_take_empty_samples():
     rng = np.random.default_rng(1)
     clean = [" ".join(rng.choice([f"w{k}" for k in range(300)], 80)) for _ in range(400)]

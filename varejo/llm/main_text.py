@@ -1,7 +1,7 @@
 """Main text of web pages: a minimum cut between blocks of content and boilerplate.
 
-A page is cut into text blocks. A classifier's log odds tie each block to one of two
-terminals; edges between neighbours in the page and under one parent make parting them
+A page is cut into text blocks. A classifier's log odds, from a block's text and from the
+elements around it, tie each block to one of two terminals; edges between neighbours in the page and under one parent make parting them
 cost something. The minimum cut labels all blocks at once.
 
 Rows without an id are left out.
@@ -23,6 +23,12 @@ from pyspark.sql import functions as F
 
 TRAINING_PAGES = 400
 SMOOTHNESS = 0.5
+#: The most that a block's text and the elements around it may add to its log odds. Text
+#: can outweigh the elements and, with edges of at most 4 * SMOOTHNESS, its neighbours too.
+TEXT_ODDS, PLACE_ODDS = 4.0, 1.75
+#: How strongly each feature's weight is held near 0: kinds of element more than links, as a
+#: site that has lists only in its menus tells little about a list in an article.
+HELD = np.array([5, 5, 50, 0.1, 5, 15, 15, 15])
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style template noscript iframe svg head textarea select button object".split())
@@ -146,18 +152,23 @@ def features(blocks: list[Block]) -> np.ndarray:
 
 
 def train(pages: list[str | None]) -> np.ndarray:
-    """Logistic weights of the features, learned from blocks whose ancestors tell what they are."""
+    """Logistic weights of the features, then the weight of the elements around a block.
+
+    The features learn from blocks known to be article text or boilerplate. The elements
+    weigh as much as the features bear them out, but at most PLACE_ODDS.
+    """
     found = [blocks_of(p) for p in pages if p]
     found = [b for b in found if b]
     if not found:
-        return np.zeros(8)
+        return np.append(np.zeros(len(HELD)), PLACE_ODDS)
     x, y = np.concatenate([features(b) for b in found]), np.array([b.hint for own in found for b in own])
     x, y = x[y != 0], (y[y != 0] > 0).astype(float)
-    weights = np.zeros(8)
+    weights = np.zeros(len(HELD))
     for _ in range(12):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -15, 15)))
-        weights += np.linalg.solve(x.T * (p * (1 - p)) @ x + 5 * np.eye(8), x.T @ (y - p) - 5 * weights)
-    return weights
+        weights += np.linalg.solve(x.T * (p * (1 - p)) @ x + np.diag(HELD), x.T @ (y - p) - HELD * weights)
+    agreed = ((x @ weights > 0) == (y > 0)).sum()
+    return np.append(weights, np.clip(math.log((agreed + 1) / (len(y) - agreed + 1)), 0, PLACE_ODDS))
 
 
 def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -199,7 +210,7 @@ def main_text(page: str | None, weights: np.ndarray) -> str:
     blocks = blocks_of(page or "")
     if not blocks:
         return ""
-    odds = np.clip(features(blocks) @ weights, -4, 4) + 6 * np.array([b.hint for b in blocks])
+    odds = np.clip(features(blocks) @ weights[:-1], -TEXT_ODDS, TEXT_ODDS) + weights[-1] * np.array([b.hint for b in blocks])
     edges, last = [], {}
     for k, b in enumerate(blocks):
         if k:
