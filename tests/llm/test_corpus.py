@@ -77,6 +77,13 @@ def test_mix_meets_targets_and_limits(spark, docs):
     assert mixing.taken_words(docs).count() == len(TEXTS)
 
 
+def test_mix_misses_no_small_source(spark):
+    rows = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), F.when(F.col("id") < 60, F.col("id") % 9 + 1).when(F.col("id") == 60, 130).otherwise(100).cast("int")).alias("text"), F.when(F.col("id") <= 60, F.concat(F.lit("site"), "id")).otherwise("large").alias("source"))
+    found = mixing.taken_words(rows)
+    sums = found.groupBy("source_size", "target", F.when(F.col("source_size") < 200, F.col("doc_id")).alias("own")).agg(F.sum("taken").alias("taken")).collect()
+    assert len(sums) == 62 and all(0 <= r.taken - r.target < 1 for r in sums)
+
+
 def test_near_duplicates_match_all_pairs(docs):
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, width=4).collect()}
     sets = []

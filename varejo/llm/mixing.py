@@ -63,6 +63,25 @@ def schedule(targets: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(firsts) if firsts.count() <= 100_000 else firsts, "source_no").select("slot", "source_no", (F.col("before") - F.col("first")).alias("rank"))
 
 
+def settled(planned: DataFrame, sources: DataFrame) -> DataFrame:
+    """slot, source_no, block, most: the schedule with as many slots as each source's target needs.
+
+    Slots too many are left out, missing ones follow the schedule, and most is where in
+    the source the target is reached, so that every source gets its target to the word.
+    """
+    blocks, whole = F.ceil(F.col("source_size") / BLOCK_WORDS), F.ceil("target")
+    rounds = F.floor(whole / F.col("source_size"))
+    needs = sources.filter("target > 0").select("source_no", "source_size", blocks.alias("blocks"), whole.alias("whole"), (rounds * blocks + F.ceil((whole - rounds * F.col("source_size")) / BLOCK_WORDS)).alias("need"))
+    planned = stored(planned, "schedule")
+    have = F.coalesce("have", F.lit(0).cast("long"))
+    late = needs.join(planned.groupBy("source_no").agg(F.count("*").alias("have")), "source_no", "left").filter(have < F.col("need"))
+    late = late.select("source_no", F.explode(F.sequence(have, F.col("need") - 1)).alias("rank"), F.lit(1).cast("long").alias("one"))
+    after = (planned.agg(F.max("slot")).first()[0] or 0) + 1
+    late = running_total(late, "one", ["rank", "source_no"], "before").select((F.col("before") + after).alias("slot"), "source_no", "rank")
+    slots = planned.unionByName(late).join(needs, "source_no").filter("rank < need")
+    return slots.select("slot", "source_no", (F.col("rank") % F.col("blocks")).alias("block"), (F.col("whole") - F.floor(F.col("rank") / F.col("blocks")) * F.col("source_size")).alias("most"))
+
+
 def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(documents, segments) of the mix of doc_id, text and source.
 
@@ -79,11 +98,10 @@ def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = stored(running_total(known.withColumn("mixed", F.xxhash64("doc_id")), "size", ["source_no", "mixed", "doc_id"], "start"), "placed")
     begin = F.col("start") - F.col("base")
     parts = placed.filter("size > 0").select("doc_id", "source_no", "size", "start", begin.alias("begin"), F.explode(F.sequence(F.floor(begin / BLOCK_WORDS), F.floor((begin + F.col("size") - 1) / BLOCK_WORDS))).alias("block"))
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    slots = schedule(targets).join(sources.select("source_no", "source_size"), "source_no").filter(F.col("rank") < blocks * MOST_REPEATS).select("slot", "source_no", (F.col("rank") % blocks).alias("block"))
+    slots = settled(schedule(targets), sources)
     low = F.greatest(F.col("block") * BLOCK_WORDS, F.col("begin"))
-    high = F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("begin") + F.col("size"))
-    segments = parts.join(slots, ["source_no", "block"]).select("slot", "doc_id", "start", (low - F.col("begin")).alias("first_word"), (high - low).alias("words"))
+    high = F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("begin") + F.col("size"), F.col("most"))
+    segments = parts.join(slots, ["source_no", "block"]).filter(high > low).select("slot", "doc_id", "start", (low - F.col("begin")).alias("first_word"), (high - low).alias("words"))
     return placed.select("doc_id", "start", "source_no", "size", "source_size", "target"), segments
 
 
