@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -22,8 +21,8 @@ from varejo.llm.skew import with_values
 from varejo.llm.storage import stored
 from varejo.llm.workers import GAP, kept
 
-KNOWN_WORDS = 250_000
-CALL_TEXTS = 256
+KNOWN_WORDS = 400_000
+CALL_WORDS = 512
 #: Pairs whose counts are broadcast: at most this many can be that frequent.
 HOT_PAIRS = 100_000
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<long>"
@@ -36,17 +35,24 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-def byte_ends(spans: list[tuple[int, int]], tokens: list[bytes], chars: list[int]) -> list[int]:
+def byte_ends(spans: np.ndarray, lengths: np.ndarray, chars: np.ndarray) -> np.ndarray:
     """Where each token ends in bytes; chars holds the bytes before each character and of all.
 
-    A span's end counts unless the span is empty or the next token starts before it.
+    A span's end counts unless the span is empty or the next token starts before it;
+    then the tokens' lengths in bytes do.
     """
-    ends, at = [], 0
-    for k, (token, (start, end)) in enumerate(zip(tokens, spans)):
-        clean = start < end and (k + 1 == len(spans) or spans[k + 1][0] >= end)
-        at = chars[end] if clean else at + len(token)
-        ends.append(at)
-    return ends
+    starts, ends = spans.T
+    clean = (starts < ends) & (np.append(starts[1:], ends[-1]) >= ends)
+    return np.where(clean, chars[ends], np.cumsum(lengths))
+
+
+class Vocabulary:
+    """Each id's bytes, their number, and the id as text before another of its group and as the last one."""
+
+    def __init__(self, tokens: list[bytes], last: str):
+        self.bytes = tokens
+        self.lengths = np.array([len(t) for t in tokens])
+        self.inner, self.last = (np.array([f"{k}{end}" for k in range(len(tokens))], object) for end in (",", last))
 
 
 class Aligner:
@@ -58,38 +64,57 @@ class Aligner:
 
         self.a, self.b = Tokenizer.from_file(a), SentencePieceProcessor(model_file=b)
         self.a.encode_special_tokens = True
-        self.bytes = printable_bytes()
+        table = printable_bytes()
+        self.of_a = Vocabulary([bytes(table[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())], "|")
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
+        self.of_b = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], ";")
         self.known: dict[str, tuple | None] = {}
 
-    def groups(self, text: str, a, b: dict) -> tuple | None:
-        """(A tokens, B tokens, groups, links, groups as text, linked id pairs) of space+text, or None if bytes differ."""
-        spaced = " " + text
-        raw = spaced.encode()
-        tokens_a = [bytes(map(self.bytes.__getitem__, t)) for t in a.tokens]
-        tokens_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(b["ids"], b["pieces"])]
-        if b"".join(tokens_a) != raw or b"".join(tokens_b) != raw:
-            return None
-        chars = [0, *accumulate(len(c.encode()) for c in spaced)]
-        ends_a = byte_ends(a.offsets, tokens_a, chars)
-        # The model adds the space itself: its spans leave it out.
-        ends_b = byte_ends([(s + (s > 0), e + 1) if e > s else (s + 1, s + 1) for s, e in b["offsets"]], tokens_b, chars)
-        places = {end: k for k, end in enumerate(ends_b)}
-        parts, pairs, i, j = [], [], 0, 0
-        for k, end in enumerate(ends_a):
-            if end in places:
-                own_a, own_b = a.ids[i : k + 1], b["ids"][j : places[end] + 1]
-                parts.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
-                pairs += [x << 32 | y for x in own_a for y in own_b]
-                i, j = k + 1, places[end] + 1
-        return len(a.ids), len(b["ids"]), len(parts), len(pairs), ";".join(parts), np.array(pairs, np.int64).tobytes()
-
     def learn(self, words: Iterable[str]) -> None:
-        words = list(words)
-        for at in range(0, len(words), CALL_TEXTS):
-            own = words[at : at + CALL_TEXTS]
-            a = self.a.encode_batch([" " + w for w in own], add_special_tokens=False)
-            b = self.b.encode(own, return_type="offset_mapping", num_threads=1)
-            self.known.update((w, self.groups(w, x, y)) for w, x, y in zip(own, a, b))
+        """Align each word after a space; words without outer white space go many at a time."""
+        plain = [w for w in words if w == w.strip()]
+        for w in set(words).difference(plain):
+            self._learn([w])
+        for at in range(0, len(plain), CALL_WORDS):
+            self._learn(plain[at : at + CALL_WORDS])
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep (A tokens, B tokens, groups, links, groups as text, linked id pairs) of each word, or None if bytes differ."""
+        text = " ".join(words)
+        raw = f" {text}".encode()
+        a, b = self.a.encode(f" {text}", add_special_tokens=False), self.b.encode(text, return_type="offset_mapping")
+        ids_a, ids_b = a.ids, b["ids"]
+        if b"".join(map(self.of_a.bytes.__getitem__, ids_a)) != raw or b"".join(map(self.of_b.bytes.__getitem__, ids_b)) != raw:
+            half = len(words) // 2
+            if half:
+                self._learn(words[:half])
+                self._learn(words[half:])
+            else:
+                self.known[words[0]] = None
+            return
+        ids_a, ids_b = np.array(ids_a), np.array(ids_b)
+        chars = np.append(np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80), len(raw))
+        ends_a = byte_ends(np.array(a.offsets), self.of_a.lengths[ids_a], chars)
+        ends_b = byte_ends(np.array(b["offsets"]) + 1, self.of_b.lengths[ids_b], chars)  # the model adds the space itself
+        cuts = np.intersect1d(ends_a, ends_b)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        n_a, n_b = np.bincount(group_a), np.bincount(group_b)
+        first_b = np.cumsum(n_b) - n_b
+        times = n_b[group_a]
+        partner = np.arange(times.sum()) + np.repeat(first_b[group_a] - np.cumsum(times) + times, times)
+        pairs = np.repeat(ids_a, times) << 32 | ids_b[partner]
+        # Each group's A ids, then its B ids.
+        parts = np.empty(len(ids_a) + len(ids_b), object)
+        parts[np.arange(len(ids_a)) + first_b[group_a]] = np.where(ends_a == cuts[group_a], self.of_a.last[ids_a], self.of_a.inner[ids_a])
+        parts[np.arange(len(ids_b)) + np.cumsum(n_a)[group_b]] = np.where(ends_b == cuts[group_b], self.of_b.last[ids_b], self.of_b.inner[ids_b])
+        # Groups, tokens and links before the end of each word.
+        groups = np.searchsorted(cuts, np.cumsum([len(w.encode()) + 1 for w in words])) + 1
+        upto = [np.cumsum(n)[groups - 1] for n in (n_a, n_b, n_a * n_b)]
+        parts, before = parts.tolist(), (0, 0, 0, 0)
+        for word, *now in zip(words, groups.tolist(), *(u.tolist() for u in upto)):
+            (g, x, y, n), (g0, x0, y0, n0) = now, before
+            self.known[word] = x - x0, y - y0, g - g0, n - n0, "".join(parts[x0 + y0 : x + y]), pairs[n0:n].tobytes()
+            before = now
 
     def align(self, text: str | None) -> tuple:
         """The columns of ALIGNED from n_a on."""
@@ -104,7 +129,7 @@ class Aligner:
             return 0, 0, 0, 0, "", [], []
         a, b, groups, links, parts, pairs = zip(*found)
         distinct, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
-        return sum(a), sum(b), sum(groups), sum(links), hashlib.sha256(";".join(parts).encode()).hexdigest(), distinct, times
+        return sum(a), sum(b), sum(groups), sum(links), hashlib.sha256("".join(parts)[:-1].encode()).hexdigest(), distinct, times
 
 
 def align_tokenizers(docs: DataFrame, a: str, b: str) -> DataFrame:
