@@ -21,7 +21,9 @@ from varejo.llm.skew import with_values
 from varejo.llm.storage import stored
 from varejo.llm.workers import GAP, kept
 
-KNOWN_WORDS = 400_000
+#: Words kept from task to task, and as many older ones.
+KNOWN_WORDS = 120_000
+CALL_ROWS = 500
 CALL_WORDS = 512
 #: Pairs whose counts are broadcast: at most this many can be that frequent.
 HOT_PAIRS = 100_000
@@ -69,6 +71,7 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.of_b = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], ";")
         self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
 
     def learn(self, words: Iterable[str]) -> None:
         """Align each word after a space; words without outer white space go many at a time."""
@@ -120,10 +123,11 @@ class Aligner:
         """The columns of ALIGNED from n_a on."""
         words = GAP.split(text) if text else []
         new = set(words).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:  # bounds memory and changes no result
-            self.known.clear()
-            new = set(words)
-        self.learn(new)
+        if len(self.known) + len(new) > KNOWN_WORDS:  # words not used again are dropped the next time
+            self.known, self.older, new = {}, self.known, set(words)
+        again = [w for w in new if w in self.older]
+        self.known.update((w, self.older[w]) for w in again)
+        self.learn(new.difference(again))
         found = [self.known[w] for w in words]
         if not found or None in found:
             return 0, 0, 0, 0, "", [], []
@@ -147,8 +151,9 @@ def align_tokenizers(docs: DataFrame, a: str, b: str) -> DataFrame:
         aligner = kept(("aligner", a, b), lambda: Aligner(a, b))
         names = [c.split()[0] for c in ALIGNED.split(", ")]
         for batch in batches:
-            ids = batch.doc_id.astype("Int64")
-            yield pd.DataFrame([(r, i, *aligner.align(t)) for r, i, t in zip(batch.row, ids, batch.text)], columns=names)
+            for at in range(0, len(batch), CALL_ROWS):
+                own = batch.iloc[at : at + CALL_ROWS]
+                yield pd.DataFrame([(r, i, *aligner.align(t)) for r, i, t in zip(own.row, own.doc_id.astype("Int64"), own.text)], columns=names)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     aligned = stored(numbered.mapInPandas(align, ALIGNED), "aligned")
