@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.fixtures import BATCH, FILE, RUN_TIME, edge_tables
 from varejo.config import MERCADO_AURORA
 from varejo.plans import load as plan
+from varejo.schemas import PARTITIONS
 from varejo.sources.tables import TableFolder, Warehouse
 
 TABLES = ["sellout_raw", "product_dim", "sellout_hist", "publish", "load_log", "pending_log"]
@@ -192,7 +193,7 @@ def test_history_damaged_during_its_overwrite_is_restored(spark, edge):
         if name != "sellout_hist":
             return overwrite(df, name)
         failed.adopt(name)
-        slices = [tuple(r) for r in failed.staged(f"{BATCH}/history_slices", plan.SLICE_SCHEMA).collect()]
+        slices = [tuple(r) for r in failed.staged("history/slices", plan.SLICE_SCHEMA).collect()]
         failed.clear_partitions(name, slices)
         raise ConnectionError("executor lost")
 
@@ -242,3 +243,65 @@ def test_an_impossible_month_in_the_log_does_not_block_the_feed(spark, edge):
     rows = [(MERCADO_AURORA.feed, "x", "201899", "20180101-000001"), (MERCADO_AURORA.feed, "x", "201806\n", "20180101-000002")]
     wh.append(spark.createDataFrame(rows, wh.read("load_log").schema), "load_log")
     assert plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME).period == "201806"
+
+
+class Stopped(ConnectionError):
+    """A made-up loss of the process that loads."""
+
+
+class Fragile(Warehouse):
+    """Stops while it writes one table, after half of the rows."""
+
+    def __init__(self, spark, tables_dir, root, stop_at=None):
+        super().__init__(spark, root, TableFolder(spark, tables_dir))
+        self.stop_at = stop_at
+
+    def _writer(self, df, name):
+        if name != self.stop_at:
+            return super()._writer(df, name)
+        writer = super()._writer(df.where(F.abs(F.xxhash64(*df.columns)) % 2 == 0).checkpoint(), name)
+        whole = name not in PARTITIONS and name not in ("product_dim", "load_log")
+        mode = "overwrite" if whole or name in PARTITIONS else "append"
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        raise Stopped(name)
+
+
+NEXT = {"201807_AURORA_CNPJ.xlsx": [
+    "1;One;B;RJ;01.234.567/0001-89;2018;6;100;Lager;Sol;Acme;Beer;1,5l;N;99;3;9;2",
+    "1;One;B;RJ;01.234.567/0001-89;2018;7;104;Cider;Sol;Acme;Beer;1l;N;3;3;9;2",
+]}
+
+
+def test_overlapping_loads_stopped_halfway_end_as_clean_runs(spark):
+    tables, later = edge_tables(spark, NEXT), RUN_TIME + dt.timedelta(days=1)
+    loads = [lambda wh: plan.load_next_delivery(wh, MERCADO_AURORA, RUN_TIME), lambda wh: plan.reload_period(wh, MERCADO_AURORA, "201807", later)]
+    wanted = None
+    for stops in ((None, None), ("sellout_raw", "sellout_hist"), ("sellout_hist", "load_log")):
+        root = tempfile.mkdtemp(prefix="varejo-wh-")
+        for load, stop_at in zip(loads, stops):
+            try:
+                load(Fragile(spark, tables, root, stop_at))
+            except Stopped:
+                pass
+        plan.recover_open_loads(Fragile(spark, tables, root))
+        found = snapshot(Fragile(spark, tables, root))
+        wanted = wanted or found
+        assert found == wanted, stops
+    assert not found["pending_log"]
+
+
+def fresh_at(spark, tables, root):
+    return Warehouse(spark, root, TableFolder(spark, tables))
+
+
+def test_landing_writes_only_the_batchs_folder(spark):
+    import os
+
+    wh = fresh(spark, edge_tables(spark, raw_batches={"20180105-000000": ["1;One"], "20180205-000000": ["2;Two"]}))
+    plan.land_delivery(wh, MERCADO_AURORA, FILE, BATCH)
+    assert [f for f in os.listdir(wh.path("sellout_raw")) if "=" in f] == [f"localtimestamp={BATCH}"]
+    assert wh.read("sellout_raw").count() == 6
+    plan.land_delivery(wh, MERCADO_AURORA, FILE, "20180105-000000")
+    assert wh.read("sellout_raw").count() == 9
+    wh.adopt("sellout_raw")
+    assert wh.owns("sellout_raw") and fresh_at(spark, wh.inputs.root, wh.root).read("sellout_raw").count() == 9

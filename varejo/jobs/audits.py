@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varejo.config import MERCADO_AURORA, FeedConfig
 from varejo.jobs.steps import batch_fact
-from varejo.operators import audits, batches, deliveries, reports, suggestions
+from varejo.operators import anomalies, audits, batches, deliveries, reports, suggestions
 from varejo.sources.delimited import parse_lines
 from varejo.sources.tables import TableFolder
 from varejo.sources.workbooks import decode_workbooks
@@ -157,3 +157,8 @@ def reconcile_delivery_text(spark: SparkSession, tables_dir: str, feed: FeedConf
     """What the text form of the deliveries lost or changed against their workbooks."""
     lines = parse_lines(TableFolder(spark, tables_dir).read("feed_lines"), feed, keep=("file_name",))
     return deliveries.reconcile_delivery_text(ingest_workbooks(spark, tables_dir, feed), lines)
+
+
+def restatement_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each delivery changed in months that earlier ones had reported."""
+    return anomalies.restatement_effects(TableFolder(spark, tables_dir).read("sellout_raw"))

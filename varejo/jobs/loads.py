@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from varejo.config import MERCADO_AURORA, FeedConfig
 from varejo.functions.dates import batch_id as format_batch_id
 from varejo.operators import batches
+from varejo.plans import corrections
 from varejo.plans import load as plan
 from varejo.plans.rebuild import rebuild_history
 from varejo.schemas import BATCH_COL, PUBLISH_COLUMNS
@@ -154,3 +155,22 @@ def rebuild_history_from_raw(spark: SparkSession, tables_dir: str, feed: FeedCon
     wh = warehouse_for(spark, tables_dir)
     rebuild_history(wh, feed)
     return wh.read("sellout_hist")
+
+
+def withdraw_batch(spark: SparkSession, tables_dir: str, period: str = "201703", feed: FeedConfig = MERCADO_AURORA) -> DataFrame:
+    """Withdraw a period's latest batch and return history as it then stands."""
+    wh = warehouse_for(spark, tables_dir)
+    corrections.withdraw_batch(wh, feed, period)
+    return wh.read("sellout_hist")
+
+
+def merge_duplicate_products(spark: SparkSession, tables_dir: str, feed: FeedConfig = MERCADO_AURORA) -> DataFrame:
+    """Merge products registered under several keys; return the retired keys."""
+    return corrections.merge_duplicate_products(warehouse_for(spark, tables_dir), feed)
+
+
+def refresh_history_dimensions(spark: SparkSession, tables_dir: str, feed: FeedConfig = MERCADO_AURORA) -> DataFrame:
+    """Bring history up to date with the store, product and brand tables and return it."""
+    wh = warehouse_for(spark, tables_dir)
+    corrections.refresh_history_dimensions(wh, feed)
+    return wh.read("sellout_hist")

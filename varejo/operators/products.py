@@ -164,3 +164,22 @@ def register_new_products(batch: DataFrame, dim: DataFrame, batch_id: str, sourc
         F.lit(source).alias("fonte"),
     )
     return held.select(numbered.columns).unionByName(numbered)
+
+
+def merged_product_keys(dim: DataFrame, source: str) -> DataFrame:
+    """old_key and kept_key of products that the source registered under several keys; the greatest is kept.
+
+    Products without a description may differ, and a key that stands on any row outside
+    its product may mean something else: both are left alone.
+    """
+    of_source = F.coalesce(norm("fonte") == F.lit(source), F.lit(False))
+    product = F.struct(norm0("prod").alias("prod"), norm0("marca"), norm0("fabr"), normalize_size("tamanho", null_as_empty=False))
+    keys = (
+        dim.where(F.col("chave_produto").isNotNull())
+        .select("chave_produto", of_source.alias("own"), product.alias("product"))
+        .groupBy("chave_produto")
+        .agg(F.min("own").alias("own"), F.min("product").alias("product"), F.max("product").alias("last"))
+        .where(F.col("own") & F.col("product").eqNullSafe(F.col("last")) & (F.col("product.prod") != ""))
+    )
+    kept = F.max("chave_produto").over(Window.partitionBy("product"))
+    return keys.select(F.col("chave_produto").alias("old_key"), kept.alias("kept_key")).where("old_key < kept_key")

@@ -5,25 +5,32 @@ Order of writes, each one safe to repeat:
 1. ``register`` - the delivery is logged in ``pending_log`` under a batch id
    (an open pending batch of the same feed and period is reused);
 2. ``land``     - its text lines become the batch's ``sellout_raw`` partition
-   (skipped when the partition already has rows);
-3. ``products`` - unseen products are staged, then appended to
+   (skipped when the partition is there, unless its landing stopped halfway);
+3. ``products`` - unseen products are staged with their keys, then appended to
    ``product_dim`` unless their keys are already there;
 4. ``fact``     - the conformed, keyed fact is staged durably, so history and
    publish read one fixed copy;
-5. ``history``  - the months the batch touches are recomputed (survivors plus
-   the batch's rows), staged, then overwritten; other months are not touched;
+5. ``history``  - the slices the batch touches are recomputed (survivors plus
+   the batch's rows), staged, then overwritten; others are not touched;
 6. ``publish``  - the fact is written as the batch's own partition of
    ``publish``, so a retry replaces rather than doubles it;
 7. ``commit``   - pending rows move to ``load_log`` and leave ``pending_log``.
 
 Nothing is committed unless every earlier step succeeded, and a rerun after
 a failure at any point ends with the same tables as one clean run.
+
+A load that is to run to its end notes this in a journal. If it stops, whichever load
+comes next first takes it through step 5, so that both change products and history in
+the order in which they began. The stopped load stays pending; its own restart, or
+``recover_open_loads``, publishes and commits it. Loads started with ``stop_after``
+wait for their restart and hold up no other.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +44,7 @@ from varejo.operators.facts import build_sellout_fact, conform_batch
 from varejo.operators.history import upsert_sellout_history
 from varejo.operators.products import register_new_products
 from varejo.schemas import BATCH_COL, PUBLISH_COLUMNS, RAW_FIELDS, SCHEMAS
-from varejo.sources.delimited import land_lines, read_delimited
+from varejo.sources.delimited import land_lines, parse_lines, read_delimited
 from varejo.sources.tables import Warehouse
 from varejo.sources.workbooks import ingest_workbooks
 
@@ -108,13 +115,41 @@ def land_from_text_file(wh: Warehouse, feed: FeedConfig, delivery: Delivery, bat
     return land_rows(wh, read_delimited(wh.spark, delivery.path, feed), batch)
 
 
+def land_text_files(wh: Warehouse, feed: FeedConfig, folder: str, run_time: datetime | None = None) -> DataFrame:
+    """Land every text file under a folder as a raw batch of its own; return file_name and the raw fields.
+
+    A file is named by its folder if that is called ``file_name=...``, else by itself.
+    Files may be split for reading anywhere. The driver holds one name per file.
+    """
+    lines = wh.spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
+    if "file_name" not in lines.columns:
+        lines = lines.select("line", F.col("_metadata.file_name").alias("file_name"))
+    names, when, batches = sorted(r[0] for r in lines.select("file_name").distinct().collect()), run_time or now(), []
+    for name in names:
+        when = unused_batch_time(wh, when)
+        batches.append((name, format_batch_id(when)))
+        when += timedelta(seconds=1)
+    ids = F.broadcast(wh.spark.createDataFrame(batches, f"file_name string, {BATCH_COL} string"))
+    wh.overwrite_partitions(parse_lines(lines, feed, keep=("file_name",)).join(ids, "file_name").select(*RAW_FIELDS, BATCH_COL), "sellout_raw")
+    landed = wh.read("sellout_raw").where(F.col(BATCH_COL).isin([b for _, b in batches]))
+    return landed.join(ids, BATCH_COL).select("file_name", *RAW_FIELDS)
+
+
 Lander = Callable[[Warehouse, FeedConfig, Delivery, str], DataFrame]
 
 
 def register_products(wh: Warehouse, feed: FeedConfig, batch: str) -> DataFrame:
-    """Stage the batch's new products and append those whose keys the dimension lacks."""
-    raw = batch_rows(wh.read("sellout_raw"), batch)
-    new = wh.stage(register_new_products(raw, wh.read("product_dim"), batch, feed.product_source), f"{batch}/new_products")
+    """Stage the batch's new products and append those whose keys the dimension lacks.
+
+    Once staged, products keep their keys, however little of them was appended before a stop.
+    """
+    if wh.marked(f"{batch}/keyed"):
+        new = wh.staged(f"{batch}/new_products", SCHEMAS["product_dim"])
+    else:
+        raw = batch_rows(wh.read("sellout_raw"), batch)
+        found = register_new_products(raw, wh.read("product_dim"), batch, feed.product_source)
+        new = wh.stage(found.select(*SCHEMAS["product_dim"].fieldNames()), f"{batch}/new_products")
+        wh.mark(f"{batch}/keyed")
     held = wh.read("product_dim").select("chave_produto", "last_upd_date")
     missing = wh.stage(new.join(held, ["chave_produto", "last_upd_date"], "left_anti"), f"{batch}/new_products_missing")
     wh.append(missing, "product_dim")
@@ -129,31 +164,30 @@ def build_fact(wh: Warehouse, feed: FeedConfig, batch: str) -> DataFrame:
     return wh.stage(fact, f"{batch}/fact")
 
 
+SLICE_SCHEMA = "semana2_data date, store_bucket int"
+
+
 def touched_slices(wh: Warehouse, fact: DataFrame, batch: str) -> list[tuple]:
-    """(month, store bucket) slices of history the batch's fact falls in, plus those an
-    earlier attempt of the batch staged.
+    """(month, store bucket) slices of history the batch's fact falls in or that hold rows of the batch.
 
     A fact row can only replace history rows of its own month and store, so
-    only these slices change, together with the slices that already hold rows
+    only these slices change, together with those that already hold rows
     of this batch id (they are dropped).  Those are found with a filter on the
     batch id pushed to the Parquet scan; batch ids grow with time, so files
     holding only older batches are skipped from their statistics.  The list is
-    bounded by months times buckets and is staged before history is
-    overwritten, so a retry rewrites every slice an interrupted attempt wrote.
+    bounded by months times buckets.
     """
     slices = fact.select("semana2_data", store_bucket("cnpj_pdv").alias("store_bucket"))
-    own_rows = wh.read_with_layout("sellout_hist").where(F.col(BATCH_COL) == F.lit(batch))
-    slices = slices.union(own_rows.select("semana2_data", "store_bucket"))
-    earlier = wh.staged(f"{batch}/history_slices", SLICE_SCHEMA)
-    if earlier is not None:
-        slices = slices.union(earlier)
-    listed = [tuple(r) for r in slices.distinct().collect()]
-    wh.stage(wh.spark.createDataFrame(listed, SLICE_SCHEMA), f"{batch}/history_slices")
-    return listed
+    return slices_of(slices.union(slices_with(wh, F.col(BATCH_COL) == F.lit(batch))))
 
 
-HISTORY_READY = "history_ready"
-SLICE_SCHEMA = "semana2_data date, store_bucket int"
+def slices_with(wh: Warehouse, chosen: Column) -> DataFrame:
+    """The history slices of the chosen rows, repeats included."""
+    return wh.read_with_layout("sellout_hist").where(chosen).select("semana2_data", "store_bucket")
+
+
+def slices_of(slices: DataFrame) -> list[tuple]:
+    return [tuple(r) for r in slices.distinct().collect()]
 
 
 def history_slices(history: DataFrame, slices: list[tuple]) -> DataFrame:
@@ -172,42 +206,44 @@ def history_slices(history: DataFrame, slices: list[tuple]) -> DataFrame:
 
 
 def upsert_history(wh: Warehouse, fact: DataFrame, batch: str) -> None:
-    """Recompute only the touched slices of history, stage them, then overwrite them.
-
-    From the moment the staged copy is whole until history has taken it over, a
-    marker tells a retry to write from that copy: history itself may be damaged.
-    """
+    """Put the batch's fact in history, rewriting only the slices it touches."""
+    finish_overwrite(wh)
     slices = touched_slices(wh, fact, batch)
-    if not slices:
-        return
     history = history_slices(wh.read_with_layout("sellout_hist"), slices)
-    rewritten = upsert_sellout_history(history, fact, batch)
-    staged = wh.stage(rewritten, f"{batch}/history")
-    wh.stage(wh.spark.range(1), f"{batch}/{HISTORY_READY}")
-    write_history(wh, staged, slices, batch)
+    replace_slices(wh, upsert_sellout_history(history, fact, batch), slices, batch)
 
 
-def history_was_interrupted(wh: Warehouse, batch: str) -> bool:
-    """Whether an earlier attempt stopped while it overwrote history."""
-    marker = wh.staged(f"{batch}/{HISTORY_READY}", "id long")
-    return marker is not None and marker.limit(1).count() > 0
+def replace_slices(wh: Warehouse, rows: DataFrame, slices: list[tuple], owner: str) -> None:
+    """Overwrite history slices with rows, which may read them.
+
+    From the moment the staged copy is whole until history has taken it over, the
+    owner's name beside it tells everyone who changes history to finish this overwrite first.
+    """
+    wh.stage(rows, "history/rows")
+    wh.stage(wh.spark.createDataFrame(slices, SLICE_SCHEMA), "history/slices")
+    wh.stage(wh.spark.createDataFrame([(owner,)], OWNER_SCHEMA).coalesce(1), "history/owner")
+    finish_overwrite(wh)
 
 
-def resume_history(wh: Warehouse, batch: str) -> None:
-    """Finish an interrupted overwrite from the staged copy."""
-    slices = [tuple(r) for r in wh.staged(f"{batch}/history_slices", SLICE_SCHEMA).collect()]
-    write_history(wh, wh.staged(f"{batch}/history", SCHEMAS["sellout_hist"]), slices, batch)
+OWNER_SCHEMA = "owner string"
 
 
-def write_history(wh: Warehouse, staged: DataFrame, slices: list[tuple], batch: str) -> None:
-    """Put the staged copy in place of the touched slices, then clear the marker."""
+def finish_overwrite(wh: Warehouse) -> None:
+    """Put the staged slices in place if an overwrite of history is under way, and note that its owner's is done."""
+    owner = wh.staged("history/owner", OWNER_SCHEMA)
+    owner = owner.first() if owner is not None else None
+    if owner is None:
+        return
+    staged = wh.staged("history/rows", SCHEMAS["sellout_hist"])
     wh.overwrite_partitions(staged, "sellout_hist")
-    # A touched slice left without rows (it held only this batch's earlier rows) is emptied.
-    kept = {tuple(r) for r in staged.select("semana2_data", store_bucket("cnpj_pdv")).distinct().collect()}
-    emptied = [s for s in slices if s not in kept]
+    # A slice left without rows (it held only rows that go) is emptied.
+    kept = set(slices_of(staged.select("semana2_data", store_bucket("cnpj_pdv"))))
+    emptied = [tuple(s) for s in wh.staged("history/slices", SLICE_SCHEMA).collect() if tuple(s) not in kept]
     if emptied:
         wh.clear_partitions("sellout_hist", emptied)
-    wh.stage(wh.spark.range(0), f"{batch}/{HISTORY_READY}")
+    wh.mark(f"{owner.owner}/in_history")
+    wh.release("history/owner", OWNER_SCHEMA)
+    wh.release("history/rows", SCHEMAS["sellout_hist"])
 
 
 def publish(wh: Warehouse, fact: DataFrame) -> None:
@@ -221,11 +257,14 @@ def published_rows(wh: Warehouse) -> DataFrame:
 
 
 def commit(wh: Warehouse, chosen: Column | None = None) -> None:
-    """Move the chosen pending rows (or all) to the committed log, then remove them from pending."""
+    """Move the chosen pending rows (or all) to the committed log, then remove them from pending.
+
+    Rows that a stopped attempt already moved are not moved again.
+    """
     pending = wh.read("pending_log")
     chosen = F.lit(True) if chosen is None else F.coalesce(chosen, F.lit(False))
     wh.append(wh.stage(rows_to_commit(pending.where(chosen), wh.read("load_log")), "commit"), "load_log")
-    wh.replace(wh.stage(pending.where(~chosen), "pending_remaining"), "pending_log")
+    wh.replace(pending.where(~chosen), "pending_log")
 
 
 def unused_batch_time(wh: Warehouse, when: datetime) -> datetime:
@@ -276,54 +315,83 @@ def run_batch(
     review the staged fact before it is published).  ``lander`` turns the
     delivery into raw rows when the batch has none yet.
     """
-    period, file_name = delivery.period, delivery.file_name
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
     batch = register_batch(wh, feed, delivery, run_time, resume)
     if stop_after == "register":
         return None
+    entry = JournalEntry(batch, json.dumps(asdict(feed)), delivery.period, delivery.file_name, delivery.path, resume)
+    for other in journal(wh):
+        if other.batch != batch:
+            write_through_history(wh, other, lander)
+    if stop_after is None:
+        wh.stage(wh.spark.createDataFrame([astuple(entry)], JOURNAL_SCHEMA).coalesce(1), f"{batch}/journal")
+    return run_entry(wh, entry, lander, stop_after)
 
-    raw = batch_rows(wh.read("sellout_raw"), batch)
-    if raw.limit(1).count() == 0:
-        raw = lander(wh, feed, delivery, batch)
-        if raw.limit(1).count() == 0:
-            raise EmptyDeliveryError(f"delivery {file_name} of {period} gave no rows; batch {batch} stays pending")
-    if stop_after == "land":
-        return None
 
-    if history_was_interrupted(wh, batch):
-        # The staged products and fact belong to the staged history.
-        new, fact = (wh.spark.read.parquet(wh.path(f"_staging/{batch}/{k}")) for k in ("new_products", "fact"))
-        resume_history(wh, batch)
-        return finish_batch(wh, feed, delivery, batch, raw, new, fact, resume, stop_after)
+@dataclass(frozen=True)
+class JournalEntry:
+    """A load under way: its batch, feed settings and delivery, and whether it commits its whole period."""
+
+    batch: str
+    feed_settings: str
+    period: str
+    file_name: str
+    path: str | None
+    whole_period: bool
 
-    new = register_products(wh, feed, batch)
-    if stop_after == "products":
-        return None
+    @property
+    def feed(self) -> FeedConfig:
+        return FeedConfig(**json.loads(self.feed_settings))
 
-    fact = build_fact(wh, feed, batch)
-    if stop_after == "fact":
-        return None
 
+JOURNAL_SCHEMA = "batch string, feed_settings string, period string, file_name string, path string, whole_period boolean"
+
+
+def journal(wh: Warehouse) -> list[JournalEntry]:
+    """Loads that were to run to their end and are still pending, oldest first."""
+    batches = sorted(r[0] for r in wh.read("pending_log").select(BATCH_COL).distinct().collect())
+    entries = [wh.staged(f"{batch}/journal", JOURNAL_SCHEMA) for batch in batches]
+    return [JournalEntry(*r) for e in entries if e is not None for r in e.collect()]
+
+
+def landed_rows(wh: Warehouse, entry: JournalEntry, lander: Lander) -> DataFrame:
+    """The batch's raw rows, landed now if there are none or an earlier landing stopped halfway."""
+    rows = batch_rows(wh.read("sellout_raw"), entry.batch)
+    if rows.isEmpty() or wh.marked(f"{entry.batch}/landing"):
+        wh.mark(f"{entry.batch}/landing")
+        rows = lander(wh, entry.feed, Delivery(entry.period, entry.file_name, entry.path), entry.batch)
+        if rows.isEmpty():
+            raise EmptyDeliveryError(f"delivery {entry.file_name} of {entry.period} gave no rows; batch {entry.batch} stays pending")
+        wh.unmark(f"{entry.batch}/landing")
+    return rows
+
+
+def write_through_history(wh: Warehouse, entry: JournalEntry, lander: Lander, stop_after: str | None = None) -> bool:
+    """Land the batch and write its products, fact and history; False if told to stop before the end of that."""
+    batch = entry.batch
+    finish_overwrite(wh)
+    if wh.marked(f"{batch}/in_history"):
+        return True
+    landed_rows(wh, entry, lander)
+    if stop_after == "land":
+        return False
+    register_products(wh, entry.feed, batch)
+    if stop_after == "products":
+        return False
+    fact = build_fact(wh, entry.feed, batch)
+    if stop_after == "fact":
+        return False
     upsert_history(wh, fact, batch)
-    return finish_batch(wh, feed, delivery, batch, raw, new, fact, resume, stop_after)
+    return True
 
 
-def finish_batch(
-    wh: Warehouse,
-    feed: FeedConfig,
-    delivery: Delivery,
-    batch: str,
-    raw: DataFrame,
-    new: DataFrame,
-    fact: DataFrame,
-    whole_period: bool,
-    stop_after: str | None,
-) -> LoadSummary | None:
-    """Publish and commit a batch whose history is written."""
-    if stop_after == "history":
+def run_entry(wh: Warehouse, entry: JournalEntry, lander: Lander, stop_after: str | None = None) -> LoadSummary | None:
+    """Take a registered batch to its end, from wherever it stands."""
+    batch, feed = entry.batch, entry.feed
+    if not write_through_history(wh, entry, lander, stop_after) or stop_after == "history":
         return None
-
+    new, fact = (wh.staged(f"{batch}/{key}", STAGED_SCHEMAS[key]) for key in ("new_products", "fact"))
     publish(wh, fact)
     if stop_after == "publish":
         return None
@@ -332,21 +400,39 @@ def finish_batch(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("product_id").isNull(), 1)).alias("keyless")
     ).first()
     summary = LoadSummary(
-        period=delivery.period,
-        file_name=delivery.file_name,
+        period=entry.period,
+        file_name=entry.file_name,
         batch_id=batch,
-        raw_rows=raw.count(),
+        raw_rows=batch_rows(wh.read("sellout_raw"), batch).count(),
         fact_rows=fact_counts["rows"],
         new_products=new.count(),
         rows_without_product=fact_counts["keyless"],
         history_rows=wh.read("sellout_hist").count(),
     )
     own = F.col(BATCH_COL) == batch
-    commit(wh, (F.col("sourcefile") == feed.feed) & (F.col("semana_fim") == delivery.period) | own if whole_period else own)
-    wh.release_staged(f"{batch}/")
+    commit(wh, (F.col("sourcefile") == feed.feed) & (F.col("semana_fim") == entry.period) | own if entry.whole_period else own)
+    for key, schema in STAGED_SCHEMAS.items():
+        wh.release(f"{batch}/{key}", schema)
     return summary
 
 
+# What a load stages under its batch id.
+STAGED_SCHEMAS = {
+    "new_products": SCHEMAS["product_dim"],
+    "new_products_missing": SCHEMAS["product_dim"],
+    "fact": SCHEMAS["sellout_hist"],
+    "journal": JOURNAL_SCHEMA,
+}
+
+
+def recover_open_loads(wh: Warehouse, lander: Lander = land_from_lines) -> list[LoadSummary]:
+    """Finish all loads that stopped on their way, of whatever feed, in the order in which they began.
+
+    Pending batches that no load has taken up, or that were told to wait, stay pending.
+    """
+    return [run_entry(wh, entry, lander) for entry in journal(wh)]
+
+
 def delivery_for(wh: Warehouse, feed: FeedConfig, period: str | None) -> Delivery | None:
     """The accepted delivery file of a period, if the listing has one."""
     if period is None:

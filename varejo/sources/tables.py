@@ -12,22 +12,31 @@ rows by batch id), and offers the writes a load needs:
   read a durable copy instead of re-running a plan over tables that the load
   itself is changing.
 
-A warehouse may sit on top of an input folder: tables it has not written yet
-are read from there, which lets a load start from existing tables.
+A warehouse may sit on top of an input folder, which lets a load start from existing
+tables. What it has not written itself is read from there: whole tables, or of a
+partitioned table the partitions that were never written. So the first write to a
+large table writes its own partitions and copies none.
+
+``replace`` and the marks (``mark``, ``marked``) survive a process that stops halfway:
+a table that was being replaced is put in place from its staged copy when it is next used.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varejo.functions.layout import DERIVED_PARTITIONS
 from varejo.schemas import PARTITIONS, SCHEMAS
 
+#: Stands for all partitions of a table.
+WHOLE = "*"
+
 
 def _partition_text(value) -> str:
     """A partition value as Spark names its folder (NULL has a reserved name)."""
@@ -73,21 +82,37 @@ class TableFolder:
         return read_parquet(self.spark, self.path(name), name)
 
 
+def partition_key(name: str) -> Column:
+    """A row's partition of a table as text, parts joined by '/'."""
+    derived = DERIVED_PARTITIONS.get(name, {})
+    parts = [derived[c]() if c in derived else F.col(c) for c in PARTITIONS[name]]
+    return F.concat_ws("/", *[F.coalesce(p.cast("string"), F.lit(_partition_text(None))) for p in parts])
+
+
 class Warehouse:
-    """Writable tables under ``root``; unwritten tables fall back to ``inputs``."""
+    """Writable tables under ``root``; what was never written is read from ``inputs``.
+
+    One load writes at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str, inputs: TableFolder | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
-        self._owned: set[str] = set()
-        self._staged: dict[str, object] = {}
+        self._held: set[str] = set()
+        self._sound: set[str] = set()
+        self._taken: dict[str, set[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def owns(self, name: str) -> bool:
-        if name in self._owned:
+    def holds(self, name: str) -> bool:
+        """Whether the warehouse has a folder for the table, after finishing a replacement that stopped halfway."""
+        if name not in self._sound:
+            self._sound.add(name)
+            if self.marked(f"replacing/{name}"):
+                self._put(self.staged(f"replacement/{name}", SCHEMAS[name]), name)
+        if name in self._held:
             return True
         try:
             # With a schema the reader only checks that the folder exists; an empty
@@ -95,30 +120,58 @@ class Warehouse:
             self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         except AnalysisException:
             return False
-        self._owned.add(name)
+        self._held.add(name)
         return True
 
+    def owns(self, name: str) -> bool:
+        """Whether no row of the table is read from the inputs any more."""
+        return self.holds(name) and (self._input(name) is None or name not in PARTITIONS or WHOLE in self.taken(name))
+
+    def _input(self, name: str) -> DataFrame | None:
+        try:
+            return self.inputs.read(name) if self.inputs else None
+        except AnalysisException:
+            return None
+
+    def taken(self, name: str) -> set[str]:
+        """The partitions that are no longer read from the inputs, as ``partition_key`` writes them."""
+        if name not in self._taken:
+            rows = self.staged(f"taken/{name}", "part string")
+            self._taken[name] = {r.part for r in rows.collect()} if rows is not None else set()
+        return self._taken[name]
+
+    def _take(self, name: str, parts: set[str]) -> None:
+        """Read these partitions from the warehouse from now on."""
+        new = parts - self.taken(name)
+        if new and self.inputs:
+            self.spark.createDataFrame([(p,) for p in sorted(new)], "part string").coalesce(1).write.mode("append").parquet(f"{self.root}/_staging/taken/{name}")
+            self._taken[name] |= new
+
+    def _left(self, name: str) -> DataFrame | None:
+        """Rows of a partitioned table that are still read from the inputs."""
+        rows, taken = self._input(name), self.taken(name)
+        if rows is None or WHOLE in taken:
+            return None
+        return rows.where(~partition_key(name).isin(sorted(taken))) if taken else rows
+
     def read(self, name: str) -> DataFrame:
-        if self.owns(name):
-            return read_parquet(self.spark, self.path(name), name, partitioned=name in PARTITIONS)
-        if self.inputs is not None:
-            try:
-                return self.inputs.read(name)
-            except AnalysisException:
-                pass
-        return self.spark.createDataFrame([], SCHEMAS[name])
+        held = self.holds(name)
+        own = read_parquet(self.spark, self.path(name), name, partitioned=name in PARTITIONS) if held else None
+        rest = self._left(name) if name in PARTITIONS else None if held else self._input(name)
+        found = [df for df in (own, rest) if df is not None]
+        return reduce(DataFrame.unionByName, found) if found else self.spark.createDataFrame([], SCHEMAS[name])
 
     def read_with_layout(self, name: str) -> DataFrame:
         """The table with its derived partition columns, so filters on them prune folders.
 
-        A table not yet in the warehouse layout gets the columns computed."""
-        derived = DERIVED_PARTITIONS.get(name, {})
-        if self.owns(name) and derived:
-            schema = SCHEMAS[name]
-            df = self.spark.read.option("basePath", self.path(name)).schema(schema).parquet(self.path(name))
-            return df.select(*schema.fieldNames(), *derived)
-        df = self.read(name)
-        return df.withColumns({c: make() for c, make in derived.items()}) if derived else df
+        Rows not yet in the warehouse layout get the columns computed."""
+        derived = {c: make() for c, make in DERIVED_PARTITIONS.get(name, {}).items()}
+        if not derived or not self.holds(name):
+            return self.read(name).withColumns(derived)
+        schema = SCHEMAS[name]
+        own = self.spark.read.option("basePath", self.path(name)).schema(schema).parquet(self.path(name)).select(*schema.fieldNames(), *derived)
+        rest = self._left(name)
+        return own if rest is None else own.unionByName(rest.withColumns(derived))
 
     def _writer(self, df: DataFrame, name: str):
         schema = SCHEMAS.get(name)
@@ -136,26 +189,25 @@ class Warehouse:
         return df.write
 
     def adopt(self, name: str) -> None:
-        """Copy an input table into the warehouse layout (partitioned if it is a large table).
-
-        The copy is a one-time migration; partitioned tables are rebalanced
-        like every other write (see ``_writer``).
-        """
-        if self.owns(name) or self.inputs is None:
+        """Copy what is still read from the inputs into the warehouse layout (a one-time migration)."""
+        if self.owns(name):
             return
-        try:
-            rows = self.inputs.read(name)
-        except AnalysisException:
+        rows = self._left(name) if name in PARTITIONS else self._input(name)
+        if rows is None:
             return
-        self._writer(rows, name).mode("errorifexists").parquet(self.path(name))
-        self._owned.add(name)
+        writer = self._writer(rows, name).mode("overwrite")
+        (writer.option("partitionOverwriteMode", "dynamic") if name in PARTITIONS else writer).parquet(self.path(name))
+        if name in PARTITIONS:
+            self._take(name, {WHOLE})
+        self._held.add(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str) -> None:
         """Replace the partitions of ``name`` that ``df`` has rows for; keep the rest."""
-        self.adopt(name)
+        if self.inputs:
+            self._take(name, {r[0] for r in df.select(partition_key(name)).distinct().collect()})
         writer = self._writer(df, name).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
-        self._owned.add(name)
+        self._held.add(name)
 
     def clear_partitions(self, name: str, values: list[tuple]) -> None:
         """Empty the given partitions (one tuple of partition values each, in folder order).
@@ -164,26 +216,43 @@ class Warehouse:
         partition whose new content is empty is overwritten here with an empty
         file of the table's data columns.
         """
+        self._take(name, {"/".join(map(_partition_text, parts)) for parts in values})
         columns = PARTITIONS[name]
         schema = SCHEMAS[name]
         data = T.StructType([f for f in schema.fields if f.name not in columns])
         for parts in values:
             folder = "/".join(f"{c}={_partition_text(v)}" for c, v in zip(columns, parts))
             self.spark.createDataFrame([], data).write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+        self._held.add(name)
 
     def append(self, df: DataFrame, name: str) -> None:
         self.adopt(name)
         self._writer(df, name).mode("append").parquet(self.path(name))
-        self._owned.add(name)
+        self._held.add(name)
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""
         self.replace(self.spark.createDataFrame([], SCHEMAS[name]), name)
 
     def replace(self, df: DataFrame, name: str) -> None:
-        """Overwrite a whole (small) table.  ``df`` must not read the table itself; stage it first."""
-        self._writer(df, name).mode("overwrite").parquet(self.path(name))
-        self._owned.add(name)
+        """Overwrite a whole table with ``df``, which may read the table itself.
+
+        The rows are staged first. From then on until they are in place, a mark tells
+        the table's next user to finish the overwrite.
+        """
+        staged = self.stage(df.select(*SCHEMAS[name].fieldNames()), f"replacement/{name}")
+        self.mark(f"replacing/{name}")
+        self._sound.discard(name)
+        self._put(staged, name)
+        self._sound.add(name)
+
+    def _put(self, staged: DataFrame, name: str) -> None:
+        if name in PARTITIONS:
+            self._take(name, {WHOLE})
+        self._writer(staged, name).mode("overwrite").parquet(self.path(name))
+        self._held.add(name)
+        self.unmark(f"replacing/{name}")
+        self.release(f"replacement/{name}", staged.schema)
 
     def staged(self, key: str, schema) -> DataFrame | None:
         """A staged result written earlier under ``key`` (by this or an earlier attempt), or None."""
@@ -196,17 +265,24 @@ class Warehouse:
         """Write ``df`` to the staging area under ``key`` and return the durable copy."""
         path = f"{self.root}/_staging/{key}"
         df.write.mode("overwrite").parquet(path)
-        self._staged[key] = df.schema
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def release_staged(self, prefix: str) -> None:
-        """Empty what this warehouse object staged under ``prefix`` (a finished load's copies),
-        so staged facts and history slices do not pile up batch after batch."""
-        for key, schema in list(self._staged.items()):
-            if key.startswith(prefix):
-                empty = self.spark.createDataFrame([], schema)
-                empty.write.mode("overwrite").parquet(f"{self.root}/_staging/{key}")
-                del self._staged[key]
+    def release(self, key: str, schema) -> None:
+        """Empty a staged result, whichever process wrote it, so that copies do not pile up."""
+        if self.staged(key, schema) is not None:
+            self.stage(self.spark.createDataFrame([], schema), key)
+
+    def mark(self, key: str) -> None:
+        """Note durably that something has happened."""
+        self.stage(self.spark.range(1).coalesce(1), f"marks/{key}")
+
+    def unmark(self, key: str) -> None:
+        if self.marked(key):
+            self.stage(self.spark.range(0), f"marks/{key}")
+
+    def marked(self, key: str) -> bool:
+        rows = self.staged(f"marks/{key}", "id long")
+        return rows is not None and not rows.isEmpty()
 
 
 def new_warehouse(spark: SparkSession, inputs_dir: str, work_root: str) -> Warehouse:
