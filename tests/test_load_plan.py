@@ -259,7 +259,7 @@ class Fragile(Warehouse):
     def _writer(self, df, name):
         if name != self.stop_at:
             return super()._writer(df, name)
-        writer = super()._writer(df.where(F.abs(F.xxhash64(*df.columns)) % 2 == 0).checkpoint(), name)
+        writer = super()._writer(df.checkpoint().where(F.xxhash64(*df.columns) % 2 == 0).checkpoint(), name)
         whole = name not in PARTITIONS and name not in ("product_dim", "load_log")
         mode = "overwrite" if whole or name in PARTITIONS else "append"
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))

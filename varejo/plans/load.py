@@ -321,11 +321,11 @@ def run_batch(
     if stop_after == "register":
         return None
     entry = JournalEntry(batch, json.dumps(asdict(feed)), delivery.period, delivery.file_name, delivery.path, resume)
-    for other in journal(wh):
-        if other.batch != batch:
-            write_through_history(wh, other, lander)
     if stop_after is None:
         wh.stage(wh.spark.createDataFrame([astuple(entry)], JOURNAL_SCHEMA).coalesce(1), f"{batch}/journal")
+    for other in journal(wh):
+        if other.batch < batch:
+            write_through_history(wh, other, lander)
     return run_entry(wh, entry, lander, stop_after)
 
 

@@ -189,17 +189,9 @@ class Warehouse:
         return df.write
 
     def adopt(self, name: str) -> None:
-        """Copy what is still read from the inputs into the warehouse layout (a one-time migration)."""
-        if self.owns(name):
-            return
-        rows = self._left(name) if name in PARTITIONS else self._input(name)
-        if rows is None:
-            return
-        writer = self._writer(rows, name).mode("overwrite")
-        (writer.option("partitionOverwriteMode", "dynamic") if name in PARTITIONS else writer).parquet(self.path(name))
-        if name in PARTITIONS:
-            self._take(name, {WHOLE})
-        self._held.add(name)
+        """Move what is still read from the inputs into the warehouse layout (a one-time migration)."""
+        if not self.owns(name) and self._input(name) is not None:
+            self.replace(self.read(name), name)
 
     def overwrite_partitions(self, df: DataFrame, name: str) -> None:
         """Replace the partitions of ``name`` that ``df`` has rows for; keep the rest."""
