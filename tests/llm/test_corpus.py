@@ -109,6 +109,19 @@ def test_licences_stand_where_phrases_do(docs):
     assert (found[0].n_words, found[0].labels, found[0].first_word) == (0, "", None)
 
 
+def test_notices_tell_licences_apart(spark):
+    gpl = "This program is free software: you can redistribute it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or any later version."
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    wanted = {
+        gpl.format("", 3): "gpl-3", gpl.format("", 2): "gpl-2", gpl.format("Lesser ", 3): "",
+        "This work is licensed under the GNU General Public License, version 2": "gpl-2", "This work is licensed under the GNU General Public License, version 3": "gpl-3",
+        cc.format(""): "cc-by", cc.format("-NonCommercial"): "cc-by-nc", cc.format("-NoDerivatives"): "cc-by-nd", cc.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+        cc.format("") + " " + gpl.format("", 2): "cc-by,gpl-2", "Nothing to see here, version 3 of the License": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.find_licenses(rows).collect()} == dict(enumerate(wanted.values()))
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(60, 8))
@@ -120,6 +133,16 @@ def test_near_vectors_match_all_pairs(spark):
     assert found.n_links[range(60, 64)].sum() == 0
 
 
+def test_vectors_of_mixed_lengths_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "TILE", 10)
+    rng = np.random.default_rng(3)
+    rows = [(k, [1.0, 2.0] if k % 9 == 0 else (rng.normal(size=3)).tolist()) for k in range(54)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id")
+    cosine = lambda a, b: len(a) == len(b) and np.dot(a, b) >= 0.95 * np.linalg.norm(a) * np.linalg.norm(b)
+    for k, x in rows:
+        assert found.n_links[k] == sum(cosine(x, y) for j, y in rows if j != k)
+
+
 def test_main_text_leaves_boilerplate():
     page = "<title>t</title><nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>First  <b>text</b>, long enough.<p>Second.</article><div class='comments'><p>Nice!</div><footer>(c)"
     assert main_text.main_text(page, main_text.train([page])) == "A & B\nFirst text, long enough.\nSecond."
@@ -136,6 +159,28 @@ def test_names_around_an_article_do_not_hide_it():
         assert main_text.main_text(start + article + rest, weights) == wanted
 
 
+def test_pages_as_browsers_read_them():
+    article = "<article><h1>Title</h1><p>The first paragraph, long enough, where a < b.</p><p>The second, in two <svg><g/></svg>parts.</p></article>"
+    wanted = "Title\nThe first paragraph, long enough, where a < b.\nThe second, in two parts."
+    weights = main_text.train([f"<nav><a href=x>Home</a></nav>{article}<footer>(c)</footer>"])
+    starts = ("<head><title>t</title><meta charset=utf-8>", "<svg/>", "<a href=it's>x</a>", "<nav><button>Menu</nav>", "<!-->", "<a title='>'>x</a>", "<template><p>x</p></template>", "<script>'<article>'</script>")
+    for start in starts:
+        assert main_text.main_text(start + article, weights) == wanted
+    assert main_text.main_text("<article><p>Text that goes on, where a < b, to the end", weights) == "Text that goes on, where a < b, to the end"
+    many = main_text.main_text(article + "<div><p>A further paragraph, of some length.</p></div>" * 20_000 + "<a title=\"x>" * 20_000, weights)
+    assert many.startswith(wanted)
+
+
+def test_cut_is_the_smallest_of_all():
+    rng = np.random.default_rng(4)
+    for n in (1, 2, 5, 8, 8, 8, 8, 8):
+        gain = rng.normal(0, 1, n)
+        edges = [(int(a), int(b), float(c)) for a, b, c in zip(rng.integers(0, n, 12), rng.integers(0, n, 12), rng.random(12)) if a != b]
+        cost = lambda kept: sum(abs(g) for g, k in zip(gain, kept) if k != (g > 0)) + sum(c for a, b, c in edges if kept[a] != kept[b])
+        best = min(cost([bool(bits >> k & 1) for k in range(n)]) for bits in range(1 << n))
+        assert cost(main_text.minimum_cut(gain.tolist(), edges)) == pytest.approx(best)
+
+
 def test_text_can_outweigh_its_place():
     passage = "A longer passage of plain text, with commas, that goes on for a while. It tells something."
     # Made-up adverts: some with a telling name, one without in the midst of an article.
@@ -163,13 +208,23 @@ def test_classifiers_learn_and_take_empty_samples():
     assert none.scores(np.array([compression.measure(None, none.compressors())])) == 0.5
 
 
+def test_every_telling_word_is_learned():
+    # Made-up marker words that stand together in training texts and alone in the others.
+    rng, marks = np.random.default_rng(2), [f"mark{c}" for c in "abcdefgh"]
+    text = lambda extra: " ".join(rng.permutation([*rng.choice([f"w{k}" for k in range(300)], 80), *extra])).encode()
+    sample = pd.DataFrame({"text": [text(rng.choice(marks, 5) if k % 2 else []).decode() for k in range(900)], "label": [k % 2 for k in range(900)]})
+    model = toxicity.train(sample)
+    assert (model.scores([text([mark]) for mark in marks for _ in range(5)]) >= toxicity.THRESHOLD).mean() >= 0.9
+    assert (model.scores([text([]) for _ in range(100)]) < toxicity.THRESHOLD).mean() >= 0.95
+
+
 def test_training_takes_each_labelled_id_once(spark, docs):
     labels = spark.createDataFrame([(k, [0, 1, None][k % 3]) for k in range(20)] + [(3, 0), (3, 1), (None, 1)], "doc_id long, quality int")
-    found = training_sample(docs.union(docs), labels, "quality", 5, 100)
-    wanted = [k for k in range(len(TEXTS)) if (k % 3 < 2) and zlib.crc32(str(k).encode()) % 3 != 1]
+    found = training_sample(docs.union(docs), labels, "quality", 5, 1000)
+    wanted = [k for k, text in enumerate(TEXTS) if (k % 3 < 2) and zlib.crc32(str(k).encode()) % 3 != 1 and len(text or "") <= 1000]
     assert found.doc_id.tolist() == wanted
     assert found.label.tolist() == [1 if k == 3 else k % 3 for k in wanted]
-    assert found.text.str.len().max() <= 100
+    assert found.text.tolist() == [TEXTS[k] or "" for k in wanted]  # whole texts
 
 
 def test_good_documents_keep_their_rows_whole(spark, docs):
@@ -184,3 +239,7 @@ def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for found in (near_duplicates.near_duplicates(none), perplexity.judge(none), mixing.taken_words(none), licenses.find_licenses(none), packing.pack(packing.token_pieces(none, TOKENIZER, 1))):
         assert found.count() == 0
+    spark = none.sparkSession
+    assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+    assert main_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    assert compression.scored(none, spark.createDataFrame([], "doc_id long, quality int")).count() == 0

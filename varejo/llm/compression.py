@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from varejo.llm.labelled import held_out, training_sample
 
-PER_CLASS, MOST_CHARS = 2000, 20_000
+PER_CLASS, MOST_CHARS = 2000, 200_000
 DICTIONARY_BYTES, LEVEL, PIECE = 110_000, 3, 500
 
 

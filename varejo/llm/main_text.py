@@ -12,9 +12,10 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,9 +30,13 @@ TEXT_ODDS, PLACE_ODDS = 4.0, 1.75
 #: How strongly each feature's weight is held near 0: kinds of element more than links, as a
 #: site that has lists only in its menus tells little about a list in an article.
 HELD = np.array([5, 5, 50, 0.1, 5, 15, 15, 15])
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-#: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style template noscript iframe svg head textarea select button object".split())
+#: Comments, declarations and tags. As browsers do, quotes count only after an equals sign, a
+#: "<" before anything but a name is text, and what the page's end cuts off is dropped.
+MARKUP = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)", re.S)
+#: Elements whose content is no markup, and none of the page's text.
+RAW = frozenset("script style title textarea".split())
+#: Other elements whose content is never text of the page.
+HIDDEN = frozenset("template noscript iframe svg math select button object".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Start tags that end an open paragraph, list item or cell.
@@ -53,12 +58,23 @@ class Block:
     parent: int
     depth: int
     place: int  # of the nearest telling element: 1 content, -1 boilerplate, 0 unknown
-    names: tuple[int, ...]  # elements around it, up to its article, named like boilerplate
+    named: int  # the nearest element around it, up to its article, named like boilerplate; 0: none
+    hint: int = 0  # what the elements around it tell: 1 content, -1 boilerplate, 0 unknown or in doubt
 
-    @property
-    def hint(self) -> int:
-        """What the elements around it tell: 1 content, -1 boilerplate, 0 unknown or in doubt."""
-        return max(-1, self.place - len(self.names))
+
+class Element(NamedTuple):
+    """An open element and what it passes on to those inside it."""
+
+    tag: str
+    serial: int
+    place: int = 0
+    named: int = 0
+    hidden: bool = False
+    link: bool = False
+    block: str = ""  # the nearest element that is not inline, its number, its parent's, and their depth
+    own: int = 0
+    parent: int = 0
+    depth: int = 1
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -67,79 +83,94 @@ def blocks_of(page: str) -> list[Block]:
     An article or main element starts afresh: names around it, such as a layout's
     "right-sidebar", tell nothing about it. Only a later article in a part for
     boilerplate, such as a comment among comments, stays what that part is.
+    Time grows with the page's length, however deep its elements lie.
     """
-    stack, out, parts, linked, serial = [("", 0, 0, ())], [], [], 0, 0  # (tag, its number, place, names)
-    holders = set()  # elements that hold an article
+    stack, open_tags, out, parts, linked = [Element("", 0)], Counter(), [], [], 0
+    around, holders = [0], set()  # each element's nearest named one outside it; elements that hold an article
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            around = [x for x in stack if x[0] not in INLINE]
-            out.append(Block(text, linked, around[-1][0], around[max(0, len(around) - 2)][1], len(around), *stack[-1][2:]))
+            top = stack[-1]
+            out.append(Block(text, linked, top.block, top.parent, top.depth, top.place, top.named))
         parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        parts.append(text)
-        if any(x[0] == "a" for x in stack):
-            linked += len(text)
-
-    at, hidden = 0, None
-    for m in MARKUP.finditer(page):
-        if hidden is None and m.start() > at:
-            add(page[at : m.start()])
-        if m.start() < at:
-            continue
+        if text and not stack[-1].hidden:
+            parts.append(text)
+            linked += len(text) * stack[-1].link
+
+    def close(tag: str) -> None:
+        while True:
+            last = stack.pop().tag
+            open_tags[last] -= 1
+            if last == tag:
+                return
+
+    at = 0
+    while m := MARKUP.search(page, at):
+        add(page[at : m.start()])
         at = m.end()
         if not m[2]:
             continue
         tag, end = m[2].lower(), bool(m[1])
-        if tag in ("script", "style", "textarea") and not end:  # their content is no markup
-            close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
-            continue
-        if hidden is not None:
-            if end and tag == hidden or tag == "body":
-                hidden = None
-            continue
-        if tag in HIDDEN and not end:
-            hidden = tag
+        if tag in RAW:
+            if not end:
+                last = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+                at = last.end() if last else len(page)
             continue
         if tag == "br":
-            parts.append(" ")
+            add(" ")
+            continue
+        if end:
+            top = stack[-1]
+            if tag not in INLINE and not top.hidden:
+                flush()
+            if open_tags[tag]:
+                close(tag)
+                if top.hidden and not stack[-1].hidden and tag not in HIDDEN:  # it ended more than the hidden element
+                    flush()
             continue
-        if tag not in INLINE:
+        if tag == "body":  # ends whatever was left open before it
             flush()
-            if not end and any(x[0] == "p" for x in stack[-4:]):
-                while stack.pop()[0] != "p":
-                    pass
-        if tag in EMPTY:
+            while len(stack) > 1 and stack[-1].tag != "html":
+                open_tags[stack.pop().tag] -= 1
+        top = stack[-1]
+        if tag not in INLINE and tag not in HIDDEN and not top.hidden:
+            flush()
+            if any(x.tag == "p" for x in stack[-4:]):
+                close("p")
+        if tag in EMPTY or tag in ("svg", "math") and m[3].endswith("/"):
             continue
-        if end:
-            if any(x[0] == tag for x in stack):
-                while stack.pop()[0] != tag:
-                    pass
-        else:
-            if stack[-1][0] in CLOSES.get(tag, ()):
-                stack.pop()
-            serial += 1
-            place, names = stack[-1][2:]
-            named = m[3] and tag not in ("html", "body", "main") and any(BAD_NAMES.search("".join(filter(None, x))) for x in NAMES.findall(m[3]))
-            if tag in CONTENT and not (holders and (place < 0 or named and names)):
-                place, names = 1, ()
-                holders.update(x[1] for x in stack)
-            elif tag in BOILERPLATE or tag == "header" and place <= 0:
-                place = -1
-            elif named:
-                names = (*names, serial)
-            stack.append((tag, serial, place, names))
-    if hidden is None and at < len(page):
-        add(re.sub(r"<[^>]*\Z", "", page[at:]))
+        if stack[-1].tag in CLOSES.get(tag, ()):
+            close(stack[-1].tag)
+        top, serial = stack[-1], len(around)
+        place, named = top.place, top.named
+        around.append(named)
+        telling = m[3] and tag not in ("html", "body", "main") and any(BAD_NAMES.search("".join(filter(None, x))) for x in NAMES.findall(m[3]))
+        if tag in CONTENT and not top.hidden and not (holders and (place < 0 or telling and named)):
+            place, named = 1, 0
+            for x in reversed(stack):
+                if x.serial in holders:
+                    break
+                holders.add(x.serial)
+        elif tag in BOILERPLATE or tag == "header" and place <= 0:
+            place = -1
+        elif telling:
+            named = serial
+        kind = (top.block, top.own, top.parent, top.depth) if tag in INLINE else (tag, serial, top.own, top.depth + 1)
+        stack.append(Element(tag, serial, place, named, top.hidden or tag in HIDDEN, top.link or tag == "a", *kind))
+        open_tags[tag] += 1
+    add(page[at:])
     flush()
+    doubts = [0]  # by element: named ones from it outwards that hold no article, 2 for more
+    for serial in range(1, len(around)):
+        doubts.append(min(2, doubts[around[serial]] + (serial not in holders)))
     for b in out:
-        b.names = tuple(k for k in b.names if k not in holders)
+        b.hint = max(-1, b.place - doubts[b.named])
     return out
 
 
@@ -174,35 +205,50 @@ def train(pages: list[str | None]) -> np.ndarray:
 def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source: positive gains tie to it, negative ones to the sink.
 
-    Flow is pushed along shortest open paths until none is left.
+    Each round pushes flow along all shortest open paths at once, until none is left.
     """
     left, room = list(gain), [{} for _ in gain]
     for a, b, c in edges:
         room[a][b] = room[a].get(b, 0) + c
         room[b][a] = room[b].get(a, 0) + c
+    beside = [list(r) for r in room]
     while True:
-        came = {k: None for k, g in enumerate(left) if g > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            k = queue.popleft()
-            for other, c in room[k].items():
-                if c > 1e-9 and other not in came:
-                    came[other] = k
-                    if left[other] < -1e-9:
-                        end = other
-                        break
-                    queue.append(other)
-        if end is None:
-            return [k in came for k in range(len(gain))]
-        path = [end]
-        while came[path[-1]] is not None:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[b][a] for a, b in zip(path, path[1:])))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in zip(path, path[1:]):
-            room[b][a] -= flow
-            room[a][b] += flow
+        layer = [k for k, g in enumerate(left) if g > 1e-9]
+        starts, far, step, found = layer, dict.fromkeys(layer, 0), 0, False
+        while layer and not found:
+            step, after = step + 1, []
+            for k in layer:
+                for other in beside[k]:
+                    if other not in far and room[k][other] > 1e-9:
+                        far[other] = step
+                        after.append(other)
+                        found = found or left[other] < -1e-9
+            layer = after
+        if not found:
+            return [k in far for k in range(len(gain))]
+        tried = dict.fromkeys(far, 0)  # neighbours of each node that lead nowhere any more
+        for start in starts:
+            path = [start]
+            while path and left[start] > 1e-9:
+                k = path[-1]
+                if left[k] < -1e-9:
+                    flow = min(left[start], -left[k], *(room[a][b] for a, b in zip(path, path[1:])))
+                    left[start] -= flow
+                    left[k] += flow
+                    for a, b in zip(path, path[1:]):
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    path = [start]
+                elif tried[k] == len(beside[k]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                else:
+                    other = beside[k][tried[k]]
+                    if room[k][other] > 1e-9 and far.get(other) == far[k] + 1:
+                        path.append(other)
+                    else:
+                        tried[k] += 1
 
 
 def main_text(page: str | None, weights: np.ndarray) -> str:

@@ -47,13 +47,20 @@ def close_pairs(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, np.ndarray]
         yield at, close
 
 
-def compare_tiles(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per linked vector of two tiles: its links across them, and the smallest vector it reaches by them."""
+def compare_tiles(key: tuple[int, int, int], rows: pd.DataFrame) -> pd.DataFrame:
+    """Per linked vector of two tiles: its links across them, and the smallest vector it reaches by them.
+
+    key: the vectors' length and the two tiles' numbers, equal for a tile with itself. A
+    tile may hold no vector of that length.
+    """
+    _, low, high = key
     unit = np.stack([np.frombuffer(x, np.float64) for x in rows.unit])
     ids, tile = rows.vec_id.to_numpy(), rows.tile.to_numpy()
-    left, right = np.flatnonzero(tile == tile.min()), np.flatnonzero(tile == tile.max())
+    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    if not len(left) or not len(right):
+        return pd.DataFrame({"vec_id": ids[:0], "n": ids[:0], "least": ids[:0]})
     close = np.concatenate([part for _, part in close_pairs(unit[left], unit[right])])
-    if alone := tile.min() == tile.max():
+    if alone := low == high:
         np.fill_diagonal(close, False)
     count = np.zeros(len(ids), np.int64)
     count[left] += close.sum(1)
