@@ -19,6 +19,7 @@ from varejo.operators import batches
 from varejo.plans import corrections
 from varejo.plans import load as plan
 from varejo.plans.rebuild import rebuild_history
+from varejo.plans.totals import update_totals
 from varejo.schemas import BATCH_COL, PUBLISH_COLUMNS
 from varejo.session import work_root
 from varejo.sources.tables import Warehouse, new_warehouse
@@ -134,6 +135,16 @@ def upsert_sellout_history(spark: SparkSession, tables_dir: str, feed: FeedConfi
     return wh.read("sellout_hist")
 
 
+def update_monthly_totals(spark: SparkSession, tables_dir: str, feed: FeedConfig = MERCADO_AURORA) -> DataFrame:
+    """Store the totals of history, put the current batch in it, and return the totals brought up to date."""
+    wh = warehouse_for(spark, tables_dir)
+    update_totals(wh)
+    batch = _current(wh)
+    plan.register_products(wh, feed, batch)
+    plan.upsert_history(wh, plan.build_fact(wh, feed, batch), batch)
+    return update_totals(wh)
+
+
 def publish_batch(spark: SparkSession, tables_dir: str, feed: FeedConfig = MERCADO_AURORA) -> DataFrame:
     """Publish the current batch's fact; return the rows the publish table gained (30 columns)."""
     wh = warehouse_for(spark, tables_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varejo.functions.layout import store_bucket
 from varejo.functions.tax import tax_number
 from varejo.functions.text import norm0
 from varejo.operators.history import history_key
@@ -15,6 +16,34 @@ from varejo.schemas import BATCH_COL, HISTORY_STORE_BUCKETS
 SKU_SKETCH_RSD = 0.01
 
 
+# Registers (as a power of two) of the stored sketches: a standard deviation of about 1 %.
+STORED_SKETCH_SIZE = 13
+
+
+def slice_totals(history: DataFrame) -> DataFrame:
+    """Rows, sums and sketches of the distinct stores and SKUs of each history slice."""
+    # Sketches pass over empty text; a leading sign makes it a value like others.
+    sketch = lambda name: F.hll_sketch_agg(F.concat(F.lit("="), name), STORED_SKETCH_SIZE)
+    return history.groupBy("semana2_data", store_bucket("cnpj_pdv").alias("store_bucket")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("faturamento_sem2").alias("revenue"),
+        F.sum("volume_sem2").alias("volume"),
+        sketch("cnpj_pdv").alias("stores"),
+        sketch("sku_id").alias("skus"),
+    )
+
+
+def totals_by_month_and_year(slices: DataFrame) -> DataFrame:
+    """Slice totals merged by month, by year (month NULL), and over rows without a month (both NULL)."""
+    year, month = F.year("semana2_data").alias("year"), F.month("semana2_data").alias("month")
+    none = F.lit(None).cast("int").alias("month")
+    spans = F.when(F.col("semana2_data").isNull(), F.array(F.struct(year, none))).otherwise(F.array(F.struct(year, month), F.struct(year, none)))
+    merged = lambda name: F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(name)), F.lit(0)).alias(name)
+    return slices.withColumn("span", F.explode(spans)).groupBy("span.year", "span.month").agg(
+        F.sum("rows").alias("rows"), F.sum("revenue").alias("revenue"), F.sum("volume").alias("volume"), merged("stores"), merged("skus")
+    )
+
+
 def monthly_sellout_by_store(history: DataFrame) -> DataFrame:
     """Revenue, hectolitres, rows and distinct SKUs per month and store tax id."""
     return history.groupBy("semana2_data", "cnpj_pdv").agg(

@@ -227,6 +227,9 @@ def replace_slices(wh: Warehouse, rows: DataFrame, slices: list[tuple], owner: s
 
 OWNER_SCHEMA = "owner string"
 
+#: The mark that stored totals cover all of history, and the slices changed since they were counted.
+TOTALS_COUNTED, STALE_TOTALS = "totals/counted", "totals/stale"
+
 
 def finish_overwrite(wh: Warehouse) -> None:
     """Put the staged slices in place if an overwrite of history is under way, and note that its owner's is done."""
@@ -234,6 +237,8 @@ def finish_overwrite(wh: Warehouse) -> None:
     owner = owner.first() if owner is not None else None
     if owner is None:
         return
+    if wh.marked(TOTALS_COUNTED):
+        wh.stage_more(wh.staged("history/slices", SLICE_SCHEMA), STALE_TOTALS)
     staged = wh.staged("history/rows", SCHEMAS["sellout_hist"])
     wh.overwrite_partitions(staged, "sellout_hist")
     # A slice left without rows (it held only rows that go) is emptied.

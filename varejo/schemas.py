@@ -74,6 +74,17 @@ DELIVERY_FILES_SCHEMA = T.StructType([
     T.StructField("modified_at", T.TimestampType(), True),
 ])
 
+# Totals of one history slice; stores and skus are mergeable sketches of the distinct values.
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("semana2_data", T.DateType(), True),
+    T.StructField("store_bucket", T.IntegerType(), True),
+    T.StructField("rows", T.LongType(), True),
+    T.StructField("revenue", T.DoubleType(), True),
+    T.StructField("volume", T.DoubleType(), True),
+    T.StructField("stores", T.BinaryType(), True),
+    T.StructField("skus", T.BinaryType(), True),
+])
+
 SCHEMAS = {
     "sellout_raw": RAW_SCHEMA,
     "sellout_hist": FACT_SCHEMA,
@@ -85,6 +96,7 @@ SCHEMAS = {
     "brand_map": BRAND_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
     "delivery_files": DELIVERY_FILES_SCHEMA,
+    "slice_totals": TOTALS_SCHEMA,
 }
 
 # Number of store buckets per history month.  A restatement can only replace

@@ -259,6 +259,10 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def stage_more(self, df: DataFrame, key: str) -> None:
+        """Add rows to a staged result."""
+        df.write.mode("append").parquet(f"{self.root}/_staging/{key}")
+
     def release(self, key: str, schema) -> None:
         """Empty a staged result, whichever process wrote it, so that copies do not pile up."""
         if self.staged(key, schema) is not None:
