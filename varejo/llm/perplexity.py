@@ -1,169 +1,253 @@
-"""Reject documents by simple counts and by their perplexity under an n-gram model.
+"""Reject documents by simple counts and by their perplexity under a word-pair model.
 
-The model predicts each character's class from the three before it, with modified
-Kneser-Ney smoothing. Spark counts the n-grams of all documents. Classes are 64, so
-there are at most 2^24 n-grams at any corpus size, and the tables fit each executor.
+The model predicts each word from the one before it, with modified Kneser-Ney smoothing.
+Spark counts the pairs of all documents, so the model grows with them. A pair is a 40-bit
+hash; each task sends its distinct pairs as sorted arrays, one per slice of the hashes, and
+a slice's arrays meet in one task. Tables by single word are hashed to 2^20 entries, so
+they fit every executor at any corpus size.
 
-Rows without an id are left out.
+A pair counts once for each different word in front of it, less one. A text is thus no
+evidence for itself, and neither are copies of it.
+
+Rows without an id are left out. Repeated rows each get a row of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pandas as pd
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varejo.llm.storage import stored
 from varejo.llm.words import AS_WRITTEN, LETTERS, Words, chunks, mixed, windows
 
-ORDER, CLASS_BITS = 4, 6
+WORD_BITS = 20
+WORDS, PAIRS = 1 << WORD_BITS, 1 << 2 * WORD_BITS
+#: An odd factor spreads pairs evenly over the hashes; its inverse gives them back.
+FACTOR = 0x9E3779B97F4A7C15 % PAIRS
+BACK = pow(FACTOR, -1, PAIRS)
+#: Bytes of text whose pairs are sorted together.
+BLOCK_BYTES = 16 << 20
 WINDOW = 8
 #: How many spreads and standard errors a text may lie from its language's median.
 LOWER, UPPER = 4.0, 4.0
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+#: Different words expected before a pair, by how many of 8 bits they set; all 8 tell nothing.
+EXPECTED = np.array([0, *(round(-8 * np.log(1 - k / 8)) for k in range(1, 8)), np.inf])
+
 
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte place by byte place."""
+    places = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(1).compress(places.tobytes())
 
-def character_classes() -> np.ndarray:
-    """Classes of bytes: white space 0, letters one each, digits 53, others by kind."""
-    out = np.zeros(256, np.uint32)
-    for b in range(256):
-        c = chr(b)
-        if b > 127:
-            out[b] = 57 + b % 7
-        elif c.isalpha():
-            out[b] = b - 96 if c.islower() else b - 38
-        elif c.isdigit():
-            out[b] = 53
-        elif SYMBOLS[b]:
-            out[b] = 54
-        elif AS_WRITTEN[b]:
-            out[b] = 55 if c in ".,;:'-" else 56
-    return out
 
+def unpacked(raw: bytes) -> np.ndarray:
+    """The numbers that packed was given."""
+    places = np.frombuffer(zstandard.ZstdDecompressor().decompress(raw), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(places.T).view("<u8").ravel()
 
-CLASSES = character_classes()
 
+def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: the hash of the pair it ends, the word before the pair, and its text."""
+    words = Words(texts, LETTERS)
+    own = words.hashes() >> np.uint64(64 - WORD_BITS)
+    first = words.firsts[:-1][words.counts > 0]
+    before = np.append(np.uint64(0), own)[:-1]
+    before[first] = 0
+    earlier = np.append(np.uint64(0), before)[:-1]
+    earlier[first] = 0
+    return (before * np.uint64(WORDS) + own) * np.uint64(FACTOR) % np.uint64(PAIRS), earlier, words.text
 
-def ngrams(texts: list[bytes]) -> np.ndarray:
-    """The n-gram that ends at each byte of the texts, each followed by a line break."""
-    classes = CLASSES[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
-    out = classes.copy()
-    for k in range(1, ORDER):
-        out[k:] |= classes[:-k] << np.uint32(CLASS_BITS * k)
-    return out
+
+def repeated_lines(text: bytes) -> int:
+    """Lines that hold a word and equal an earlier line."""
+    lines = [x for x in text.split(b"\n") if x and not x.isspace()]
+    return len(lines) - len(set(lines))
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """ngram and its count over all whole texts, summed in each task before the shuffle."""
+def base_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
+    """Counts of words, symbols, repeated lines and words in repeated windows of each text."""
+    words = Words(texts, AS_WRITTEN)
+    begins = np.append(0, words.text_ends[:-1])
+    raw = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    add = lambda x: np.add.reduceat(x, begins, dtype=np.int64)
+    hashes, places = windows(words.hashes(), words.counts, WINDOW)
+    keys = mixed(hashes + words.text[places].astype(np.uint64))
+    order = np.argsort(keys)
+    same = keys[order][1:] == keys[order][:-1]
+    twice = places[order[np.append(same, False) | np.append(False, same)]] if len(keys) else places
+    cover = np.bincount(twice, minlength=len(words.text) + 1) - np.bincount(twice + WINDOW, minlength=len(words.text) + 1)[: len(words.text) + 1]
+    repeated = words.text[np.cumsum(cover)[:-1] > 0]
+    return {
+        "n_words": words.counts, "word_chars": add((words.bytes != 0) & ((raw & 0xC0) != 0x80)), "n_symbols": add(SYMBOLS[raw]),
+        "n_dup_lines": np.array([repeated_lines(t) for t in texts]), "n_repeat_words": np.bincount(repeated, minlength=len(texts)),
+    }
+
+
+def pair_arrays(docs: DataFrame, slices: int, scored: bool) -> DataFrame:
+    """The distinct pairs of each block of documents, a row per slice of the hashes.
+
+    places: different words before each pair; bits: the same as a set of 8 bits. If scored,
+    also times: how often each pair occurs; texts: where; and, once per block, its documents.
+    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(1 << (ORDER * CLASS_BITS), np.int64)
+    def block(number: int, rows: list[pd.DataFrame], found: list[tuple]) -> pd.DataFrame:
+        keys, earlier, texts = (np.concatenate(x) for x in zip(*found))
+        place = keys * np.uint64(WORDS) + earlier
+        order = np.argsort(place)
+        keys, place = keys[order], place[order]
+        new = np.append(True, place[1:] != place[:-1])[: len(place)]
+        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        places = np.add.reduceat(new, begins, dtype=np.int64) if len(keys) else begins
+        bits = np.bitwise_or.reduceat(np.uint64(1) << earlier[order] % np.uint64(8), begins) if len(keys) else begins
+        ends = np.append(begins, len(keys))
+        cuts = np.searchsorted(keys[begins], np.arange(slices + 1, dtype=np.uint64) * np.uint64(PAIRS // slices))
+        out = []
+        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            own = {"block": number, "slice": k, "pairs": packed(np.diff(keys[begins[a:b]], prepend=np.uint64(0))), "places": packed(places[a:b]), "bits": packed(bits[a:b])}
+            if scored:
+                own |= {"times": packed(np.diff(ends[a : b + 1])), "texts": packed(texts[order[ends[a] : ends[b]]]), "documents": None}
+            out.append(own)
+        if scored:
+            kept = BytesIO()
+            pd.concat(rows, ignore_index=True).to_feather(kept)
+            out[0]["documents"] = kept.getvalue()
+        return pd.DataFrame(out)
+
+    def arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, rows, found, n, held = TaskContext.get().partitionId() << 32, [], [], 0, 0
         for batch in batches:
+            at = 0
             for part in chunks(batch.text):
-                found, n = np.unique(ngrams(part), return_counts=True)
-                counts[found] += n
-        found = np.flatnonzero(counts)
-        for at in range(0, len(found), 100_000):
-            yield pd.DataFrame({"ngram": found[at : at + 100_000], "n": counts[found[at : at + 100_000]]})
+                keys, earlier, texts = word_pairs(part)
+                found.append((keys, earlier, texts + n))
+                if scored:
+                    own = batch.iloc[at : at + len(part)][["doc_id", "lang"]].reset_index(drop=True)
+                    rows.append(own.assign(**base_counts(part), spoken=np.bincount(texts, minlength=len(part))))
+                at, n, held = at + len(part), n + len(part), held + sum(map(len, part))
+                if held >= BLOCK_BYTES:
+                    yield block(number, rows, found)
+                    number, rows, found, n, held = number + 1, [], [], 0, 0
+        if found:
+            yield block(number, rows, found)
+
+    schema = "block long, slice int, pairs binary, places binary, bits binary" + (", times binary, texts binary, documents binary" if scored else "")
+    return docs.select("doc_id", "lang", "text").filter("doc_id is not null").mapInPandas(arrays, schema)
+
+
+def evidence(own: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of a slice, their counts, and where each of the rows' pairs stands among them."""
+    pairs = np.concatenate([np.cumsum(unpacked(x), dtype=np.uint64) for x in own.pairs])
+    keys, at = np.unique(pairs, return_inverse=True)
+    places = np.bincount(at, np.concatenate([unpacked(x) for x in own.places]), len(keys))
+    bits = np.zeros(len(keys), np.uint8)
+    np.bitwise_or.at(bits, at, np.concatenate([unpacked(x) for x in own.bits]).astype(np.uint8))
+    return keys, np.maximum(0, np.minimum(places, EXPECTED[np.bitwise_count(bits)]) - 1).astype(np.int64), at
 
-    return docs.select("text").mapInPandas(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+
+def both_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second word of each pair."""
+    pairs = (keys * np.uint64(BACK) % np.uint64(PAIRS)).astype(np.int64)
+    return pairs >> WORD_BITS, pairs % WORDS
+
+
+def discounts(levels: np.ndarray) -> np.ndarray:
+    """What modified Kneser-Ney smoothing takes off counts of 0, 1, 2 and more, from how many have each count."""
+    n1, n2, n3, n4 = np.maximum(1, levels[1:5]).astype(float)
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.2, 0.3], [0, 0.9, 1.8, 2.7])
 
 
 @dataclass
-class NgramModel:
-    """Per order, sorted n-grams with log probabilities, and sorted contexts with log back-off weights."""
-
-    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of the last class of each n-gram after the others."""
-        out, open_ = np.zeros(len(grams), np.float32), np.arange(len(grams))
-        for order in range(ORDER, 0, -1):
-            keys, values, contexts, backs = self.tables[order - 1]
-            own = grams[open_] & np.uint32((1 << CLASS_BITS * order) - 1)
-            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            known = keys[at] == own
-            out[open_[known]] += values[at[known]]
-            open_, own = open_[~known], own[~known] >> np.uint32(CLASS_BITS)
-            if not len(open_):
-                return out
-            at = np.minimum(np.searchsorted(contexts, own), len(contexts) - 1)
-            out[open_] += np.where(contexts[at] == own, backs[at], 0)
-        out[open_] -= np.float32(CLASS_BITS * np.log(2))
-        return out
-
-
-def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> NgramModel:
-    """Modified Kneser-Ney model from the counts of the longest n-grams."""
-    levels = [(grams, counts)]
-    for order in range(ORDER - 1, 0, -1):  # shorter ones count the classes seen before them
-        levels.append(np.unique(levels[-1][0] & ((1 << CLASS_BITS * order) - 1), return_counts=True))
-    tables, lower = [], None
-    for order, (keys, n) in enumerate(reversed(levels), 1):
-        order_ = np.argsort(keys)
-        keys, n = keys[order_], n[order_].astype(float)
-        n1, n2, n3, n4 = (max(1, int((n == k).sum())) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        cuts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.2, 0.3], [0, 0.9, 1.8, 2.7])
-        cut = cuts[np.minimum(n, 3).astype(int)]
-        contexts, own = np.unique(keys >> CLASS_BITS, return_inverse=True)
-        total = np.bincount(own, n)
-        back = np.bincount(own, cut) / total
-        shorter = 1 / (1 << CLASS_BITS) if lower is None else lower[1][np.searchsorted(lower[0], keys & ((1 << CLASS_BITS * (order - 1)) - 1))]
-        p = (n - cut) / total[own] + back[own] * shorter
-        lower = (keys, p)
-        tables.append((keys.astype(np.uint32), np.log(p).astype(np.float32), contexts.astype(np.uint32), np.log(back).astype(np.float32)))
-    return NgramModel(tables)
+class WordTables:
+    """What the model knows of single words: all pairs they begin, the share left for new ones, their own probability."""
 
+    cuts: np.ndarray
+    totals: np.ndarray
+    rest: np.ndarray
+    alone: np.ndarray
 
-MEASURES = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double, error double"
+    def costs(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Negative log probability of each pair's second word after its first."""
+        first, second = both_words(keys)
+        seen = (counts - self.cuts[np.minimum(counts, 3)]) / np.maximum(1, self.totals[first])
+        return -np.log(seen + self.rest[first] * self.alone[second])
 
 
-def repeated_lines(text: bytes) -> int:
-    """Lines that hold a word and equal an earlier line."""
-    lines = [x for x in text.split(b"\n") if x and not x.isspace()]
-    return len(lines) - len(set(lines))
+def word_tables(sums: np.ndarray) -> WordTables:
+    """Tables from the sums that count_words returns."""
+    totals, ones, twos, more, ends, levels = sums.astype(np.int64)
+    cuts = discounts(levels)
+    rest = np.where(totals > 0, (cuts[1] * ones + cuts[2] * twos + cuts[3] * more) / np.maximum(1, totals), 1)
+    own = discounts(np.bincount(np.minimum(ends, 5), minlength=6))[np.minimum(ends, 3)]
+    whole = max(1, ends.sum())
+    alone = (ends - own) / whole + (own.sum() / whole if ends.any() else 1) / WORDS
+    return WordTables(cuts, totals.astype(np.float32), rest.astype(np.float32), alone.astype(np.float32))
 
 
-def measure(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Counts of every whole text and its surprise: negative log probability per word with a letter or digit."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def one(texts: list[bytes]) -> dict[str, np.ndarray]:
-        words = Words(texts, AS_WRITTEN)
-        begins = np.append(0, words.text_ends[:-1])
-        raw = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-        add = lambda x: np.add.reduceat(x, begins, dtype=np.float64)
-        hashes, places = windows(words.hashes(), words.counts, WINDOW)
-        keys = mixed(hashes + words.text[places].astype(np.uint64))
-        order = np.argsort(keys)
-        same = keys[order][1:] == keys[order][:-1]
-        twice = places[order[np.append(same, False) | np.append(False, same)]] if len(keys) else places
-        cover = np.bincount(twice, minlength=len(words.text) + 1) - np.bincount(twice + WINDOW, minlength=len(words.text) + 1)[: len(words.text) + 1]
-        repeated = words.text[np.cumsum(cover)[:-1] > 0]
-        cost = -shared.value.log_probabilities(ngrams(texts)).astype(np.float64)
-        letters = np.append(0, np.cumsum(LETTERS[raw] > 0))
-        spoken = words.text[letters[words.ends] > letters[words.starts]]
-        total, n, size = add(cost), np.maximum(1, np.bincount(spoken, minlength=len(texts))), np.diff(np.append(0, words.text_ends))
-        spread = np.sqrt(np.maximum(0, add(cost**2) - total**2 / size))
-        return {
-            "n_words": words.counts, "word_chars": add((words.bytes != 0) & ((raw & 0xC0) != 0x80)).astype(np.int64), "n_symbols": add(SYMBOLS[raw]).astype(np.int64),
-            "n_dup_lines": np.array([repeated_lines(t) for t in texts]), "n_repeat_words": np.bincount(repeated, minlength=len(texts)), "surprise": total / n, "error": spread / n,
-        }
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            at = 0
-            for part in chunks(batch.text):
-                own = batch.iloc[at : at + len(part)]
-                at += len(part)
-                yield pd.DataFrame({"doc_id": own.doc_id.to_numpy(), "lang": own.lang.to_numpy()} | one(part))
+def count_words(arrays: DataFrame, slices: int) -> np.ndarray:
+    """Per word: its pairs' counts, how many are 1, 2 and more, and the pairs it ends; last, how many pairs have each count.
+
+    Slices are added up in groups of 16, so the driver gets at most 16 rows of fixed size.
+    """
+
+    def count(own: pd.DataFrame) -> pd.DataFrame:
+        keys, n, _ = evidence(own)
+        first, second = both_words(keys[n > 0])
+        n = n[n > 0]
+        per = lambda x, weights=None: np.bincount(x, weights, WORDS).astype(np.int64)
+        sums = [per(first, n), per(first[n == 1]), per(first[n == 2]), per(first[n > 2]), per(second), per(np.minimum(n, 5))]
+        return pd.DataFrame({"slice": own.slice[:1], "sums": [packed(np.concatenate(sums))]})
+
+    def add(own: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"slice": own.slice[:1], "sums": [packed(sum(unpacked(x) for x in own.sums))]})
+
+    found = arrays.groupBy("slice").applyInPandas(count, "slice int, sums binary")
+    while slices > 16:
+        slices = -(-slices // 16)
+        found = found.withColumn("slice", F.col("slice") % slices).groupBy("slice").applyInPandas(add, "slice int, sums binary")
+    return sum((unpacked(r.sums) for r in found.toLocalIterator()), np.zeros(6 * WORDS, np.uint64)).reshape(6, WORDS)
+
+
+MEASURES = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double, error double"
+
 
-    return docs.select("doc_id", "lang", "text").filter("doc_id is not null").mapInPandas(rows, MEASURES)
+def measure(docs: DataFrame) -> DataFrame:
+    """Counts of every whole text and its surprise: negative log probability per word of letters or digits."""
+    # About one slice for two tasks keeps a slice as small as a task's own input.
+    slices = 1 << max(5, (docs.rdd.getNumPartitions() // 2).bit_length())
+    shared = docs.sparkSession.sparkContext.broadcast(word_tables(count_words(pair_arrays(docs, slices, False), slices)))
+
+    def score(own: pd.DataFrame) -> pd.DataFrame:
+        keys, n, at = evidence(own)
+        costs, begin, out = shared.value.costs(keys, n)[at], 0, []
+        for r in own.itertuples():
+            times, texts = unpacked(r.times).astype(np.int64), unpacked(r.texts).astype(np.int64)
+            each = np.repeat(costs[begin : begin + len(times)], times)
+            begin += len(times)
+            out.append((r.block, np.bincount(texts, each).astype(np.float32).tobytes(), np.bincount(texts, each**2).astype(np.float32).tobytes(), r.documents))
+        return pd.DataFrame(out, columns=["block", "costs", "squares", "documents"])
+
+    def finish(own: pd.DataFrame) -> pd.DataFrame:
+        rows = pd.read_feather(BytesIO(own.documents.dropna().iloc[0]))
+        total, squares = np.zeros(len(rows)), np.zeros(len(rows))
+        for sums, parts in ((total, own.costs), (squares, own.squares)):
+            for part in parts:
+                part = np.frombuffer(part, np.float32)
+                sums[: len(part)] += part
+        n = np.maximum(1, rows.spoken)
+        return rows.drop(columns="spoken").assign(surprise=total / n, error=np.sqrt(np.maximum(0, squares - total**2 / n)) / n)
+
+    scored = pair_arrays(docs, slices, True).groupBy("slice").applyInPandas(score, "block long, costs binary, squares binary, documents binary")
+    return scored.groupBy("block").applyInPandas(finish, MEASURES)
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -173,11 +257,7 @@ def judge(docs: DataFrame) -> DataFrame:
     rest, documents outside their language's band of surprise are rejected too; a null
     language is a language of its own. Null texts are empty and fail.
     """
-    # At most 2^24 pairs of numbers reach the driver.
-    counts = count_ngrams(docs).toPandas()
-    if counts.empty:
-        counts = pd.DataFrame({"ngram": [0], "n": [1]})
-    found = stored(measure(docs, kneser_ney(counts.ngram.to_numpy(), counts.n.to_numpy())), "measures")
+    found = stored(measure(docs), "measures")
     found = found.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"))
     passed = found.filter("not base_failed")
     middles = passed.groupBy(F.col("lang").alias("_lang")).agg(F.percentile_approx("surprise", 0.5, 10_000).alias("middle"))
