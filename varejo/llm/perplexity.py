@@ -6,8 +6,9 @@ hash; each task sends its distinct pairs as sorted arrays, one per slice of the
 a slice's arrays meet in one task. Tables by single word are hashed to 2^20 entries, so
 they fit every executor at any corpus size.
 
-A pair counts once for each different word in front of it, less one. A text is thus no
-evidence for itself, and neither are copies of it.
+A pair counts once for each different word in front of it, less one; a sketch of 64 bits
+estimates how many there are. A text is thus no evidence for itself, and neither are copies
+of it.
 
 Rows without an id are left out. Repeated rows each get a row of their own.
 """
@@ -39,8 +40,17 @@ WINDOW = 8
 #: How many spreads and standard errors a text may lie from its language's median.
 LOWER, UPPER = 4.0, 4.0
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-#: Different words expected before a pair, by how many of 8 bits they set; all 8 tell nothing.
-EXPECTED = np.array([0, *(round(-8 * np.log(1 - k / 8)) for k in range(1, 8)), np.inf])
+RANKS = 16
+
+
+def expected_words() -> np.ndarray:
+    """How many different words set a given number of the 64 bits of marks, on average."""
+    words = np.geomspace(1, WORDS, 2000)
+    chances = np.append(0.5 ** np.arange(1, RANKS), 0.5 ** (RANKS - 1)) / 4
+    return np.interp(np.arange(65), (4 * (1 - (1 - chances[:, None]) ** words)).sum(0), words).round().astype(np.int64)
+
+
+EXPECTED = expected_words()
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -55,6 +65,16 @@ def unpacked(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(places.T).view("<u8").ravel()
 
 
+def marks(words: np.ndarray) -> np.ndarray:
+    """One of 64 bits for each word, in four groups of bits that are each half as likely as the one before.
+
+    Joined by OR, they count different words the same however the documents are spread over tasks.
+    """
+    rest = words >> np.uint64(2)
+    zeros = np.bitwise_count((rest & (~rest + np.uint64(1))) - np.uint64(1))
+    return np.uint64(1) << (np.minimum(zeros, RANKS - 1).astype(np.uint64) * np.uint64(4) + words % np.uint64(4))
+
+
 def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word: the hash of the pair it ends, the word before the pair, and its text."""
     words = Words(texts, LETTERS)
@@ -95,24 +115,20 @@ def base_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
 def pair_arrays(docs: DataFrame, slices: int, scored: bool) -> DataFrame:
     """The distinct pairs of each block of documents, a row per slice of the hashes.
 
-    places: different words before each pair; bits: the same as a set of 8 bits. If scored,
-    also times: how often each pair occurs; texts: where; and, once per block, its documents.
+    marks: those of the words before each pair. If scored, also times: how often each pair occurs; texts: where; and, once per block, its documents.
     """
 
     def block(number: int, rows: list[pd.DataFrame], found: list[tuple]) -> pd.DataFrame:
         keys, earlier, texts = (np.concatenate(x) for x in zip(*found))
-        place = keys * np.uint64(WORDS) + earlier
-        order = np.argsort(place)
-        keys, place = keys[order], place[order]
-        new = np.append(True, place[1:] != place[:-1])[: len(place)]
+        order = np.argsort(keys)
+        keys = keys[order]
         begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        places = np.add.reduceat(new, begins, dtype=np.int64) if len(keys) else begins
-        bits = np.bitwise_or.reduceat(np.uint64(1) << earlier[order] % np.uint64(8), begins) if len(keys) else begins
+        before = np.bitwise_or.reduceat(marks(earlier[order]), begins) if len(keys) else begins
         ends = np.append(begins, len(keys))
         cuts = np.searchsorted(keys[begins], np.arange(slices + 1, dtype=np.uint64) * np.uint64(PAIRS // slices))
         out = []
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            own = {"block": number, "slice": k, "pairs": packed(np.diff(keys[begins[a:b]], prepend=np.uint64(0))), "places": packed(places[a:b]), "bits": packed(bits[a:b])}
+            own = {"block": number, "slice": k, "pairs": packed(np.diff(keys[begins[a:b]], prepend=np.uint64(0))), "marks": packed(before[a:b])}
             if scored:
                 own |= {"times": packed(np.diff(ends[a : b + 1])), "texts": packed(texts[order[ends[a] : ends[b]]]), "documents": None}
             out.append(own)
@@ -139,7 +155,7 @@ def pair_arrays(docs: DataFrame, slices: int, scored: bool) -> DataFrame:
         if found:
             yield block(number, rows, found)
 
-    schema = "block long, slice int, pairs binary, places binary, bits binary" + (", times binary, texts binary, documents binary" if scored else "")
+    schema = "block long, slice int, pairs binary, marks binary" + (", times binary, texts binary, documents binary" if scored else "")
     return docs.select("doc_id", "lang", "text").filter("doc_id is not null").mapInPandas(arrays, schema)
 
 
@@ -147,10 +163,9 @@ def evidence(own: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of a slice, their counts, and where each of the rows' pairs stands among them."""
     pairs = np.concatenate([np.cumsum(unpacked(x), dtype=np.uint64) for x in own.pairs])
     keys, at = np.unique(pairs, return_inverse=True)
-    places = np.bincount(at, np.concatenate([unpacked(x) for x in own.places]), len(keys))
-    bits = np.zeros(len(keys), np.uint8)
-    np.bitwise_or.at(bits, at, np.concatenate([unpacked(x) for x in own.bits]).astype(np.uint8))
-    return keys, np.maximum(0, np.minimum(places, EXPECTED[np.bitwise_count(bits)]) - 1).astype(np.int64), at
+    before = np.zeros(len(keys), np.uint64)
+    np.bitwise_or.at(before, at, np.concatenate([unpacked(x) for x in own.marks]))
+    return keys, EXPECTED[np.bitwise_count(before)] - 1, at
 
 
 def both_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
