@@ -66,6 +66,16 @@ def test_surprise_equals_plain_code(spark, monkeypatch, tasks):
     assert np.allclose([found[k] for k in range(len(texts))], plain_costs(texts), rtol=1e-4)
 
 
+def test_many_slices_in_few_tasks_change_nothing(spark, monkeypatch):
+    dice = random.Random(6)
+    texts = [" ".join(sentence(dice) for _ in range(5)) for _ in range(80)]
+    for name, value in (("BLOCK_BYTES", 2000), ("SLICE_BYTES", 200), ("TASK_BYTES", 5000), ("LEAST_TASKS", 2)):
+        monkeypatch.setattr(perplexity, name, value)
+    rows = spark.createDataFrame([(k, text, "xx") for k, text in enumerate(texts)], "doc_id long, text string, lang string").repartition(3)
+    found = {r.doc_id: r.surprise for r in perplexity.measure(rows).collect()}
+    assert np.allclose([found[k] for k in range(len(texts))], plain_costs(texts), rtol=1e-4)
+
+
 def test_words_in_random_order_are_rejected(spark):
     dice = random.Random(4)
     texts = [" ".join(sentence(dice) for _ in range(20)) for _ in range(330)]

@@ -2,9 +2,10 @@
 
 The model predicts each word from the one before it, with modified Kneser-Ney smoothing.
 Spark counts the pairs of all documents, so the model grows with them. A pair is a 40-bit
-hash; each task sends its distinct pairs as sorted arrays, one per slice of the hashes, and
-a slice's arrays meet in one task. Tables by single word are hashed to 2^20 entries, so
-they fit every executor at any corpus size.
+hash; each task sends its distinct pairs as sorted arrays, one per slice of the hashes. They
+cross the network once: the same shuffled arrays are first counted and then scored. A task
+gets several slices and unpacks one at a time, so its memory does not grow with the corpus.
+Tables by single word are hashed to 2^20 entries, so they fit every executor.
 
 A pair counts once for each different word in front of it, less one; a sketch of 64 bits
 estimates how many there are. A text is thus no evidence for itself, and neither are copies
@@ -22,8 +23,8 @@ from io import BytesIO
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from varejo.llm.storage import stored
@@ -36,6 +37,10 @@ FACTOR = 0x9E3779B97F4A7C15 % PAIRS
 BACK = pow(FACTOR, -1, PAIRS)
 #: Bytes of text whose pairs are sorted together.
 BLOCK_BYTES = 16 << 20
+#: Bytes of all texts for each slice of the hashes, and for each task that scores slices.
+SLICE_BYTES = 16 << 20
+TASK_BYTES = 256 << 20
+LEAST_TASKS = 32
 WINDOW = 8
 #: How many spreads and standard errors a text may lie from its language's median.
 LOWER, UPPER = 4.0, 4.0
@@ -65,14 +70,19 @@ def unpacked(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(places.T).view("<u8").ravel()
 
 
+def mark_numbers(words: np.ndarray) -> np.ndarray:
+    """Which of 64 bits stands for each word, in four groups of bits that are each half as likely as the one before."""
+    rest = words >> np.uint64(2)
+    zeros = np.bitwise_count((rest & (~rest + np.uint64(1))) - np.uint64(1))
+    return np.minimum(zeros, RANKS - 1).astype(np.uint8) * np.uint8(4) + (words % np.uint64(4)).astype(np.uint8)
+
+
 def marks(words: np.ndarray) -> np.ndarray:
-    """One of 64 bits for each word, in four groups of bits that are each half as likely as the one before.
+    """The bit of each word.
 
     Joined by OR, they count different words the same however the documents are spread over tasks.
     """
-    rest = words >> np.uint64(2)
-    zeros = np.bitwise_count((rest & (~rest + np.uint64(1))) - np.uint64(1))
-    return np.uint64(1) << (np.minimum(zeros, RANKS - 1).astype(np.uint64) * np.uint64(4) + words % np.uint64(4))
+    return np.uint64(1) << mark_numbers(words).astype(np.uint64)
 
 
 def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,30 +122,32 @@ def base_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
     }
 
 
-def pair_arrays(docs: DataFrame, slices: int, scored: bool) -> DataFrame:
+def pair_arrays(docs: DataFrame, slices: int) -> DataFrame:
     """The distinct pairs of each block of documents, a row per slice of the hashes.
 
-    marks: those of the words before each pair. If scored, also times: how often each pair occurs; texts: where; and, once per block, its documents.
+    marks: those of the words before each pair; times: how often each pair occurs; texts: where; and, once per block, its documents.
     """
 
     def block(number: int, rows: list[pd.DataFrame], found: list[tuple]) -> pd.DataFrame:
-        keys, earlier, texts = (np.concatenate(x) for x in zip(*found))
+        keys, before, texts = (np.concatenate(x) for x in zip(*found))
+        found.clear()
         order = np.argsort(keys)
-        keys = keys[order]
+        keys, before, texts = keys[order], np.uint64(1) << before[order].astype(np.uint64), texts[order]
         begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        before = np.bitwise_or.reduceat(marks(earlier[order]), begins) if len(keys) else begins
+        before = np.bitwise_or.reduceat(before, begins) if len(keys) else begins
         ends = np.append(begins, len(keys))
-        cuts = np.searchsorted(keys[begins], np.arange(slices + 1, dtype=np.uint64) * np.uint64(PAIRS // slices))
+        keys = keys[begins]
+        cuts = np.searchsorted(keys, np.arange(slices + 1, dtype=np.uint64) * np.uint64(PAIRS // slices))
         out = []
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            own = {"block": number, "slice": k, "pairs": packed(np.diff(keys[begins[a:b]], prepend=np.uint64(0))), "marks": packed(before[a:b])}
-            if scored:
-                own |= {"times": packed(np.diff(ends[a : b + 1])), "texts": packed(texts[order[ends[a] : ends[b]]]), "documents": None}
-            out.append(own)
-        if scored:
-            kept = BytesIO()
-            pd.concat(rows, ignore_index=True).to_feather(kept)
-            out[0]["documents"] = kept.getvalue()
+            if a < b or k == 0:
+                out.append({
+                    "block": number, "slice": k, "pairs": packed(np.diff(keys[a:b], prepend=np.uint64(0))), "marks": packed(before[a:b]),
+                    "times": packed(np.diff(ends[a : b + 1])), "texts": packed(texts[ends[a] : ends[b]]), "documents": None,
+                })
+        kept = BytesIO()
+        pd.concat(rows, ignore_index=True).to_feather(kept)
+        out[0]["documents"] = kept.getvalue()
         return pd.DataFrame(out)
 
     def arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,10 +156,9 @@ def pair_arrays(docs: DataFrame, slices: int, scored: bool) -> DataFrame:
             at = 0
             for part in chunks(batch.text):
                 keys, earlier, texts = word_pairs(part)
-                found.append((keys, earlier, texts + n))
-                if scored:
-                    own = batch.iloc[at : at + len(part)][["doc_id", "lang"]].reset_index(drop=True)
-                    rows.append(own.assign(**base_counts(part), spoken=np.bincount(texts, minlength=len(part))))
+                found.append((keys, mark_numbers(earlier), (texts + n).astype(np.uint32)))
+                own = batch.iloc[at : at + len(part)][["doc_id", "lang"]].reset_index(drop=True)
+                rows.append(own.assign(**base_counts(part), spoken=np.bincount(texts, minlength=len(part))))
                 at, n, held = at + len(part), n + len(part), held + sum(map(len, part))
                 if held >= BLOCK_BYTES:
                     yield block(number, rows, found)
@@ -155,8 +166,16 @@ def pair_arrays(docs: DataFrame, slices: int, scored: bool) -> DataFrame:
         if found:
             yield block(number, rows, found)
 
-    schema = "block long, slice int, pairs binary, marks binary" + (", times binary, texts binary, documents binary" if scored else "")
-    return docs.select("doc_id", "lang", "text").filter("doc_id is not null").mapInPandas(arrays, schema)
+    return docs.select("doc_id", "lang", "text").filter("doc_id is not null").mapInPandas(arrays, "block long, slice int, pairs binary, marks binary, times binary, texts binary, documents binary")
+
+
+def by_slice(rows: Iterator[Row]) -> Iterator[pd.DataFrame]:
+    """A task's rows, slice by slice; those that wait stay packed."""
+    slices: dict[int, list[Row]] = {}
+    for r in rows:
+        slices.setdefault(r.slice, []).append(r)
+    for k in list(slices):
+        yield pd.DataFrame(slices.pop(k), columns=["block", "slice", "pairs", "marks", "times", "texts", "documents"])
 
 
 def evidence(own: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,28 +227,23 @@ def word_tables(sums: np.ndarray) -> WordTables:
     return WordTables(cuts, totals.astype(np.float32), rest.astype(np.float32), alone.astype(np.float32))
 
 
-def count_words(arrays: DataFrame, slices: int) -> np.ndarray:
+def count_words(arrays: RDD) -> np.ndarray:
     """Per word: its pairs' counts, how many are 1, 2 and more, and the pairs it ends; last, how many pairs have each count.
 
-    Slices are added up in groups of 16, so the driver gets at most 16 rows of fixed size.
+    Each task adds up its slices, and tasks add up in a tree, so the driver gets a few rows of fixed size.
     """
 
-    def count(own: pd.DataFrame) -> pd.DataFrame:
-        keys, n, _ = evidence(own)
-        first, second = both_words(keys[n > 0])
-        n = n[n > 0]
-        per = lambda x, weights=None: np.bincount(x, weights, WORDS).astype(np.int64)
-        sums = [per(first, n), per(first[n == 1]), per(first[n == 2]), per(first[n > 2]), per(second), per(np.minimum(n, 5))]
-        return pd.DataFrame({"slice": own.slice[:1], "sums": [packed(np.concatenate(sums))]})
-
-    def add(own: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"slice": own.slice[:1], "sums": [packed(sum(unpacked(x) for x in own.sums))]})
+    def count(rows: Iterator[Row]) -> Iterator[bytes]:
+        sums = np.zeros((6, WORDS), np.int64)
+        for own in by_slice(rows):
+            keys, n, _ = evidence(own)
+            first, second = both_words(keys[n > 0])
+            n = n[n > 0]
+            for k, (words, weights) in enumerate([(first, n), (first[n == 1], None), (first[n == 2], None), (first[n > 2], None), (second, None), (np.minimum(n, 5), None)]):
+                sums[k] += np.bincount(words, weights, WORDS).astype(np.int64)
+        yield packed(sums.ravel())
 
-    found = arrays.groupBy("slice").applyInPandas(count, "slice int, sums binary")
-    while slices > 16:
-        slices = -(-slices // 16)
-        found = found.withColumn("slice", F.col("slice") % slices).groupBy("slice").applyInPandas(add, "slice int, sums binary")
-    return sum((unpacked(r.sums) for r in found.toLocalIterator()), np.zeros(6 * WORDS, np.uint64)).reshape(6, WORDS)
+    return unpacked(arrays.mapPartitions(count).treeReduce(lambda a, b: packed(unpacked(a) + unpacked(b)))).reshape(6, WORDS)
 
 
 MEASURES = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double, error double"
@@ -237,31 +251,43 @@ MEASURES = "doc_id long, lang string, n_words long, word_chars long, n_symbols l
 
 def measure(docs: DataFrame) -> DataFrame:
     """Counts of every whole text and its surprise: negative log probability per word of letters or digits."""
-    # About one slice for two tasks keeps a slice as small as a task's own input.
-    slices = 1 << max(5, (docs.rdd.getNumPartitions() // 2).bit_length())
-    shared = docs.sparkSession.sparkContext.broadcast(word_tables(count_words(pair_arrays(docs, slices, False), slices)))
-
-    def score(own: pd.DataFrame) -> pd.DataFrame:
-        keys, n, at = evidence(own)
-        costs, begin, out = shared.value.costs(keys, n)[at], 0, []
-        for r in own.itertuples():
-            times, texts = unpacked(r.times).astype(np.int64), unpacked(r.texts).astype(np.int64)
-            each = np.repeat(costs[begin : begin + len(times)], times)
-            begin += len(times)
-            out.append((r.block, np.bincount(texts, each).astype(np.float32).tobytes(), np.bincount(texts, each**2).astype(np.float32).tobytes(), r.documents))
-        return pd.DataFrame(out, columns=["block", "costs", "squares", "documents"])
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(LEAST_TASKS, 1 << (size // TASK_BYTES).bit_length())
+    slices = max(tasks, 1 << (size // SLICE_BYTES).bit_length())
+    # Both steps use one RDD, so the second finds the shuffled arrays of the first.
+    arrays = pair_arrays(docs, slices).repartitionById(tasks, F.col("slice") % tasks).rdd
+    shared = docs.sparkSession.sparkContext.broadcast(word_tables(count_words(arrays)))
+
+    def score(rows: Iterator[Row]) -> Iterator[tuple]:
+        sums: dict[int, list[np.ndarray]] = {}
+        for own in by_slice(rows):
+            keys, n, at = evidence(own)
+            costs, begin = shared.value.costs(keys, n)[at], 0
+            for r in own.itertuples():
+                times, texts = unpacked(r.times).astype(np.int64), unpacked(r.texts).astype(np.int64)
+                each = np.repeat(costs[begin : begin + len(times)], times)
+                begin += len(times)
+                if r.documents is not None:
+                    yield r.block, None, None, r.documents
+                held = sums.setdefault(r.block, [np.zeros(0, np.float32)] * 2)
+                for k, weights in enumerate((each, each**2)):
+                    found = np.bincount(texts, weights, len(held[k])).astype(np.float32)
+                    found[: len(held[k])] += held[k]
+                    held[k] = found
+        for block, (costs, squares) in sums.items():
+            yield block, costs.tobytes(), squares.tobytes(), None
 
     def finish(own: pd.DataFrame) -> pd.DataFrame:
         rows = pd.read_feather(BytesIO(own.documents.dropna().iloc[0]))
         total, squares = np.zeros(len(rows)), np.zeros(len(rows))
         for sums, parts in ((total, own.costs), (squares, own.squares)):
-            for part in parts:
+            for part in parts.dropna():
                 part = np.frombuffer(part, np.float32)
                 sums[: len(part)] += part
         n = np.maximum(1, rows.spoken)
         return rows.drop(columns="spoken").assign(surprise=total / n, error=np.sqrt(np.maximum(0, squares - total**2 / n)) / n)
 
-    scored = pair_arrays(docs, slices, True).groupBy("slice").applyInPandas(score, "block long, costs binary, squares binary, documents binary")
+    scored = docs.sparkSession.createDataFrame(arrays.mapPartitions(score), "block long, costs binary, squares binary, documents binary")
     return scored.groupBy("block").applyInPandas(finish, MEASURES)
 
 
