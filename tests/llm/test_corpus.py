@@ -143,6 +143,24 @@ def test_vectors_of_mixed_lengths_match_all_pairs(spark, monkeypatch):
         assert found.n_links[k] == sum(cosine(x, y) for j, y in rows if j != k)
 
 
+def test_vectors_are_sent_a_few_times_only():
+    assert near_vectors.tile_count(50_000, 50_000 * 64) <= 6 and near_vectors.tile_count(1_000_000, 1_000_000 * 64) <= 8
+    assert near_vectors.tile_count(100_000, 100_000 * 1024) >= 12  # long vectors take smaller tiles
+
+
+def test_links_join_the_same_vectors_block_by_block(spark, monkeypatch):
+    for name, value in (("TILE", 40), ("STRIPE", 5), ("BLOCK", 7)):
+        monkeypatch.setattr(near_vectors, name, value)
+    x = np.random.default_rng(8).normal(size=(150, 3))
+    found = near_vectors.near_vectors(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")).toPandas().set_index("vec_id")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close, least = unit @ unit.T >= 0.95, np.arange(150)
+    for _ in range(150):
+        least = np.where(close, least, 150).min(1)
+    assert found.component_id[range(150)].tolist() == least.tolist()
+    assert found.n_links[range(150)].tolist() == (close.sum(1) - 1).tolist()
+
+
 def test_main_text_leaves_boilerplate():
     page = "<title>t</title><nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>First  <b>text</b>, long enough.<p>Second.</article><div class='comments'><p>Nice!</div><footer>(c)"
     assert main_text.main_text(page, main_text.train([page])) == "A & B\nFirst text, long enough.\nSecond."
