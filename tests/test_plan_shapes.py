@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import LINES, edge_tables
 from varejo.jobs import steps
+from varejo.operators.audits import exact_duplicate_raw_rows
 from varejo.operators.batches import batch_rows
 from varejo.operators.history import history_survivors
+from varejo.schemas import SCHEMAS
 from varejo.sources.tables import TableFolder, Warehouse
 
 
@@ -86,3 +88,14 @@ def test_history_upsert_reads_only_touched_slices(spark):
     assert partition_lines and "semana2_data" in partition_lines[0] and "store_bucket" in partition_lines[0]
     assert scoped.count() == 2
     assert scoped.columns == wh.read("sellout_hist").columns
+
+
+def test_repeated_rows_are_first_counted_by_hash(spark):
+    names = SCHEMAS["sellout_raw"].fieldNames()
+    blank = dict.fromkeys(names)
+    # Made-up rows: the second and third differ only in which column is NULL.
+    rows = [blank | {"localtimestamp": "b", **own} for own in ({"sku": "1"}, {"sku": "1"}, {"cnpj": "1"}, {"cnpj": "1", "sku": "1"}, {"produto": "x"}, {"produto": "x "}, {}, {}, {})]
+    found = exact_duplicate_raw_rows(spark.createDataFrame([tuple(r[c] for c in names) for r in rows], SCHEMAS["sellout_raw"]))
+    assert sorted((r.sku or "", r.copies) for r in found.collect()) == [("", 3), ("1", 2)]
+    keys = [line for line in plan_text(found).splitlines() if line.startswith("Keys [1]: [_row")]
+    assert keys

@@ -194,8 +194,16 @@ def ragged_line_report(lines: DataFrame, feed: FeedConfig, expected: int = 18) -
 
 
 def exact_duplicate_raw_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows repeated verbatim (all 19 columns, NULLs equal) and how often."""
-    groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Raw rows repeated verbatim (all 19 columns, NULLs equal) and how often.
+
+    Rows are first counted by a hash, which takes little memory. Only rows whose hash
+    repeats are then grouped whole.
+    """
+    # NULLs do not enter a hash, so their places do.
+    row_hash = F.xxhash64(*RAW_COLUMNS, *[F.col(c).isNull() for c in RAW_COLUMNS])
+    hashed = raw.select(*RAW_COLUMNS, row_hash.alias("_row"))
+    repeated = hashed.groupBy("_row").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(F.col("_row").alias("_repeated"))
+    groups = lookup_join(hashed, repeated, [("_row", "_repeated")], how="left_semi").groupBy("_row", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select(BATCH_COL, "cnpj", "sku", "produto", "copies")
 
 
