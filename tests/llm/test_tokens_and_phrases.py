@@ -109,6 +109,17 @@ def test_alignment_equals_decoded_bytes(docs):
     assert alignment.align_tokenizers(docs.limit(0), BYTES, PIECES).count() == 0
 
 
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
+    monkeypatch.setattr(alignment, "KNOWN_WORDS", 300)
+    aligner, calls = alignment.Aligner(BYTES, PIECES), []
+    learn = aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda words: (calls.append(len(words)), learn(words)))
+    texts = [f"made up word{k} and number{k}" for k in range(200)]
+    found = list(aligner.align([*texts, None, *texts]))
+    assert len(calls) <= 2 and sum(calls) == 403
+    assert [x[:5] for x in found] == [x[:5] for x in [*aligner.align(texts), (0, 0, 0, 0, ""), *aligner.align(texts)]]
+
+
 def phrases_plainly(rows, support, top):
     counts, totals = defaultdict(Counter), Counter()
     for lang, text in rows:

@@ -1,9 +1,8 @@
 """How the tokens of two tokenizers overlap, byte by byte, over a corpus.
 
-The libraries' character spans give the ends of most tokens. Where a token ends within a
-character, or has no characters of its own, the bytes it stands for tell its end. Both
-tokenizers start a new token at each single space, so a text is aligned word by word and
-each distinct word once per process.
+Tokens must give the text back byte for byte, so the bytes they stand for tell where each
+ends. Both tokenizers start a new token at each single space, so a text is aligned word by
+word. The words that several texts bring anew are encoded together, many in one call.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from varejo.llm.workers import GAP, kept
 KNOWN_WORDS = 120_000
 CALL_ROWS = 500
 CALL_WORDS = 512
+#: Characters of the texts, or one longer text, whose new words are gathered before they are encoded.
+CALL_CHARS = 1 << 19
 #: Pairs whose counts are broadcast: at most this many can be that frequent.
 HOT_PAIRS = 100_000
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<long>"
@@ -37,24 +38,12 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-def byte_ends(spans: np.ndarray, lengths: np.ndarray, chars: np.ndarray) -> np.ndarray:
-    """Where each token ends in bytes; chars holds the bytes before each character and of all.
-
-    A span's end counts unless the span is empty or the next token starts before it;
-    then the tokens' lengths in bytes do.
-    """
-    starts, ends = spans.T
-    clean = (starts < ends) & (np.append(starts[1:], ends[-1]) >= ends)
-    return np.where(clean, chars[ends], np.cumsum(lengths))
-
-
 class Vocabulary:
-    """Each id's bytes, their number, and the id as text before another of its group and as the last one."""
+    """Each id's bytes and their number."""
 
-    def __init__(self, tokens: list[bytes], last: str):
+    def __init__(self, tokens: list[bytes]):
         self.bytes = tokens
         self.lengths = np.array([len(t) for t in tokens])
-        self.inner, self.last = (np.array([f"{k}{end}" for k in range(len(tokens))], object) for end in (",", last))
 
 
 class Aligner:
@@ -67,9 +56,11 @@ class Aligner:
         self.a, self.b = Tokenizer.from_file(a), SentencePieceProcessor(model_file=b)
         self.a.encode_special_tokens = True
         table = printable_bytes()
-        self.of_a = Vocabulary([bytes(table[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())], "|")
+        self.of_a = Vocabulary([bytes(table[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        self.of_b = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], ";")
+        self.of_b = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        # Each id as text, before another of its group and as the last one: A's ids, then B's.
+        self.written = np.array([f"{k}{end}" for v, last in ((self.of_a, "|"), (self.of_b, ";")) for k in range(len(v.bytes)) for end in (",", last)], object)
         self.known: dict[str, tuple | None] = {}
         self.older: dict[str, tuple | None] = {}
 
@@ -85,8 +76,7 @@ class Aligner:
         """Keep (A tokens, B tokens, groups, links, groups as text, linked id pairs) of each word, or None if bytes differ."""
         text = " ".join(words)
         raw = f" {text}".encode()
-        a, b = self.a.encode(f" {text}", add_special_tokens=False), self.b.encode(text, return_type="offset_mapping")
-        ids_a, ids_b = a.ids, b["ids"]
+        ids_a, ids_b = self.a.encode(f" {text}", add_special_tokens=False).ids, self.b.encode(text)
         if b"".join(map(self.of_a.bytes.__getitem__, ids_a)) != raw or b"".join(map(self.of_b.bytes.__getitem__, ids_b)) != raw:
             half = len(words) // 2
             if half:
@@ -96,44 +86,57 @@ class Aligner:
                 self.known[words[0]] = None
             return
         ids_a, ids_b = np.array(ids_a), np.array(ids_b)
-        chars = np.append(np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80), len(raw))
-        ends_a = byte_ends(np.array(a.offsets), self.of_a.lengths[ids_a], chars)
-        ends_b = byte_ends(np.array(b["offsets"]) + 1, self.of_b.lengths[ids_b], chars)  # the model adds the space itself
-        cuts = np.intersect1d(ends_a, ends_b)
-        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        ends_a, ends_b = np.cumsum(self.of_a.lengths[ids_a]), np.cumsum(self.of_b.lengths[ids_b])
+        ends_in_a, ends_in_b = np.zeros((2, len(raw) + 1), bool)
+        ends_in_a[ends_a], ends_in_b[ends_b] = True, True
+        last_a, last_b = ends_in_b[ends_a], ends_in_a[ends_b]  # whether a token is the last of its group
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
         n_a, n_b = np.bincount(group_a), np.bincount(group_b)
         first_b = np.cumsum(n_b) - n_b
         times = n_b[group_a]
         partner = np.arange(times.sum()) + np.repeat(first_b[group_a] - np.cumsum(times) + times, times)
         pairs = np.repeat(ids_a, times) << 32 | ids_b[partner]
         # Each group's A ids, then its B ids.
-        parts = np.empty(len(ids_a) + len(ids_b), object)
-        parts[np.arange(len(ids_a)) + first_b[group_a]] = np.where(ends_a == cuts[group_a], self.of_a.last[ids_a], self.of_a.inner[ids_a])
-        parts[np.arange(len(ids_b)) + np.cumsum(n_a)[group_b]] = np.where(ends_b == cuts[group_b], self.of_b.last[ids_b], self.of_b.inner[ids_b])
+        parts = np.empty(len(ids_a) + len(ids_b), np.int64)
+        parts[np.arange(len(ids_a)) + first_b[group_a]] = 2 * ids_a + last_a
+        parts[np.arange(len(ids_b)) + np.cumsum(n_a)[group_b]] = 2 * (len(self.of_a.bytes) + ids_b) + last_b
         # Groups, tokens and links before the end of each word.
-        groups = np.searchsorted(cuts, np.cumsum([len(w.encode()) + 1 for w in words])) + 1
+        groups = np.searchsorted(ends_a[last_a], np.cumsum([len(w.encode()) + 1 for w in words])) + 1
         upto = [np.cumsum(n)[groups - 1] for n in (n_a, n_b, n_a * n_b)]
-        parts, before = parts.tolist(), (0, 0, 0, 0)
-        for word, *now in zip(words, groups.tolist(), *(u.tolist() for u in upto)):
-            (g, x, y, n), (g0, x0, y0, n0) = now, before
-            self.known[word] = x - x0, y - y0, g - g0, n - n0, "".join(parts[x0 + y0 : x + y]), pairs[n0:n].tobytes()
-            before = now
-
-    def align(self, text: str | None) -> tuple:
-        """The columns of ALIGNED from n_a on."""
-        words = GAP.split(text) if text else []
-        new = set(words).difference(self.known)
+        parts, pairs = self.written[parts].tolist(), pairs.tobytes()
+        g0 = x0 = y0 = n0 = 0
+        for word, g, x, y, n in zip(words, groups.tolist(), *(u.tolist() for u in upto)):
+            self.known[word] = x - x0, y - y0, g - g0, n - n0, "".join(parts[x0 + y0 : x + y]), pairs[8 * n0 : 8 * n]
+            g0, x0, y0, n0 = g, x, y, n
+
+    def align(self, texts: Iterable[str | None]) -> Iterator[tuple]:
+        """The columns of ALIGNED from n_a on, for each text."""
+        held, size = [], 0
+        for text in texts:
+            if held and size + len(text or "") > CALL_CHARS:
+                yield from self._align(held)
+                held, size = [], 0
+            held.append(GAP.split(text) if text else [])
+            size += len(text or "")
+        yield from self._align(held)
+
+    def _align(self, texts: list[list[str]]) -> Iterator[tuple]:
+        """The same for texts given as words."""
+        every = set().union(*texts)
+        new = every.difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:  # words not used again are dropped the next time
-            self.known, self.older, new = {}, self.known, set(words)
+            self.known, self.older, new = {}, self.known, every
         again = [w for w in new if w in self.older]
         self.known.update((w, self.older[w]) for w in again)
         self.learn(new.difference(again))
-        found = [self.known[w] for w in words]
-        if not found or None in found:
-            return 0, 0, 0, 0, "", [], []
-        a, b, groups, links, parts, pairs = zip(*found)
-        distinct, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
-        return sum(a), sum(b), sum(groups), sum(links), hashlib.sha256("".join(parts)[:-1].encode()).hexdigest(), distinct, times
+        for words in texts:
+            found = [self.known[w] for w in words]
+            if not found or None in found:
+                yield 0, 0, 0, 0, "", [], []
+                continue
+            a, b, groups, links, parts, pairs = zip(*found)
+            distinct, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
+            yield sum(a), sum(b), sum(groups), sum(links), hashlib.sha256("".join(parts)[:-1].encode()).hexdigest(), distinct, times
 
 
 def align_tokenizers(docs: DataFrame, a: str, b: str) -> DataFrame:
@@ -153,7 +156,7 @@ def align_tokenizers(docs: DataFrame, a: str, b: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), CALL_ROWS):
                 own = batch.iloc[at : at + CALL_ROWS]
-                yield pd.DataFrame([(r, i, *aligner.align(t)) for r, i, t in zip(own.row, own.doc_id.astype("Int64"), own.text)], columns=names)
+                yield pd.DataFrame([(r, i, *x) for r, i, x in zip(own.row, own.doc_id.astype("Int64"), aligner.align(own.text))], columns=names)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     aligned = stored(numbered.mapInPandas(align, ALIGNED), "aligned")
