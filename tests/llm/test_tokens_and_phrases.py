@@ -156,3 +156,19 @@ def test_phrases_equal_plain_counts(spark, support, top):
     wanted = sorted(phrases_plainly(rows, support, top))
     assert len(wanted) > 100 and sorted(map(tuple, found.collect())) == wanted
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_counted_phrases_are_frequent_in_the_whole_corpus(spark):
+    """A phrase that one part of the corpus holds a few times, and no other part, is not let through."""
+    texts = [f"made up a{k} b{k}" for k in range(400) for _ in range(5)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)
+    assert int(np.bitwise_count(phrases.frequent_bitmap(docs, 30)).sum()) == 3  # made, up, made up
+
+
+def test_frequent_phrases_are_passed_on_once(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "HELD_PHRASES", 40)
+    monkeypatch.setattr(phrases, "CALL_PHRASES", 7)
+    texts = [f"made up w{k % 50}. of w{k % 50}" for k in range(3000)]
+    docs = spark.createDataFrame([(["en", "pt"][k % 2], t) for k, t in enumerate(texts)], "lang string, text string").repartition(3)
+    found = {(r.lang, r.phrase): r.n for r in phrases.phrase_counts(docs, 30).collect()}
+    assert found["en", ""] == found["pt", ""] == 7500 and found["en", "made up"] == 1500 and found["en", "of w2"] == 60

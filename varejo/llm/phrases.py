@@ -1,10 +1,9 @@
 """Phrases whose words stand together more often than apart, mined in two passes.
 
-First each shard of the corpus is mined completely: a phrase with SUPPORT occurrences
-has at least SUPPORT / SHARDS of them in some shard. Hashes of such phrases fill a
-bitmap of fixed size. Then all phrases that the bitmap lets through are counted exactly,
-by their text, over the whole corpus. A full bitmap lets more phrases through, but never
-holds one back.
+First the hashes of all phrases are counted over the whole corpus. Those found SUPPORT
+times fill a bitmap of fixed size. Then all phrases that the bitmap lets through are
+counted exactly, by their text. Phrases that share a hash, or a full bitmap, let more
+phrases through, but never hold one back.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,14 +22,16 @@ from varejo.llm.words import BASE, FOLDED, Words, chunks, mixed
 
 LONGEST = 4
 SUPPORT = 30
-SHARDS = 10
 TOP = 2000
 #: Bits of the bitmap's addresses, and bytes of text for each part of the hashes that one task mines.
 BITMAP_BITS = 27
 PART_BYTES = 1 << 23
-#: Hashes, and phrases, that a task gathers before it passes their counts on.
+#: Ranges of a part's hashes that are sorted one after another.
+RANGES = 16
+#: Hashes, and phrases, that a task gathers before it passes their counts on; and phrases passed on at once.
 HELD_HASHES = 1 << 22
-HELD_PHRASES = 400_000
+HELD_PHRASES = 600_000
+CALL_PHRASES = 50_000
 
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BETWEEN_WORDS = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
@@ -62,26 +62,25 @@ def portions(batch: pd.DataFrame) -> Iterator[tuple[list[bytes], list[str]]]:
 
 
 def frequent_bitmap(docs: DataFrame, support: int) -> np.ndarray:
-    """A bitmap over phrase hashes that holds every phrase frequent in some shard.
+    """A bitmap over phrase hashes that holds every phrase found at least support times.
 
-    Counts stop at the local support. Parts of the hashes are mined apart, in more parts
-    the more text there is; each gives its own piece of the bitmap, so that the driver
-    gets the same few megabytes from any corpus.
+    Parts of the hashes are counted apart, in more parts the more text there is; each
+    gives its own piece of the bitmap, so that the driver gets the same few megabytes
+    from any corpus.
     """
-    local = -(-support // SHARDS)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(BITMAP_BITS - 3, (size // PART_BYTES).bit_length())
+    # Counts of one task stop at the support, so they take few bytes.
+    counts = np.min_scalar_type(support)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard = TaskContext.get().partitionId() % SHARDS
-
         def counted(held: list[np.ndarray]) -> pd.DataFrame:
             hashes, times = np.unique(np.concatenate(held), return_counts=True)
             part = (hashes >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
-            keys, times = (hashes >> np.uint64(32 - bits)).astype(np.uint32), np.minimum(times, local).astype(np.uint8)
+            keys, times = (hashes >> np.uint64(32 - bits)).astype(np.uint32), np.minimum(times, support).astype(counts)
             starts = np.flatnonzero(np.diff(part, prepend=-1))
             cuts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(part)])]
-            return pd.DataFrame({"part": part[starts], "shard": shard, "keys": [keys[c].tobytes() for c in cuts], "times": [times[c].tobytes() for c in cuts]})
+            return pd.DataFrame({"part": part[starts], "keys": [keys[c].tobytes() for c in cuts], "times": [times[c].tobytes() for c in cuts]})
 
         held, n = [], 0
         for batch in batches:
@@ -97,17 +96,21 @@ def frequent_bitmap(docs: DataFrame, support: int) -> np.ndarray:
 
     def mine(rows: pd.DataFrame) -> pd.DataFrame:
         marks = np.zeros(1 << (BITMAP_BITS - bits), np.uint8)
-        for _, own in rows.groupby("shard"):
-            keys, times = np.frombuffer(b"".join(own["keys"]), np.uint32), np.frombuffer(b"".join(own.times), np.uint8)
+        found = [(np.frombuffer(k, np.uint32), np.frombuffer(t, counts)) for k, t in zip(rows["keys"], rows.times)]
+        # Each row's keys are in order, so a range of them is a slice.
+        cuts = [np.append(np.searchsorted(k, np.arange(RANGES, dtype=np.uint32) * np.uint32((1 << 32) // RANGES)), len(k)) for k, _ in found]
+        for r in range(RANGES):
+            keys, times = (np.concatenate([x[k][c[r] : c[r + 1]] for x, c in zip(found, cuts)]) for k in (0, 1))
             order = np.argsort(keys)
             keys, times = keys[order], times[order]
             starts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
-            frequent = keys[starts][np.add.reduceat(times.astype(np.int64), starts) >= local]
-            marks[frequent >> np.uint32(32 - BITMAP_BITS + bits)] = 1
+            if len(starts):
+                frequent = keys[starts][np.add.reduceat(times.astype(np.int64), starts) >= support]
+                marks[frequent >> np.uint32(32 - BITMAP_BITS + bits)] = 1
         return pd.DataFrame({"part": [rows.part.iloc[0]], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
 
     bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
-    pieces = docs.mapInPandas(count, "part long, shard int, keys binary, times binary").groupBy("part").applyInPandas(mine, "part long, marks binary")
+    pieces = docs.mapInPandas(count, "part long, keys binary, times binary").groupBy("part").applyInPandas(mine, "part long, marks binary")
     for r in pieces.collect():
         bitmap[r.part * len(r.marks) : (r.part + 1) * len(r.marks)] = np.frombuffer(r.marks, np.uint8)
     return bitmap
@@ -121,28 +124,35 @@ def phrase_counts(docs: DataFrame, support: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(frequent_bitmap(docs, support))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bitmap, found = shared.value, Counter()
-
-        def rows() -> pd.DataFrame:
-            keys = list(found)
-            return pd.DataFrame({"lang": [k[0] for k in keys], "n_words": [k[1] for k in keys], "phrase": [k[2] for k in keys], "n": list(found.values())})
+        # A phrase's key begins with its language's number in four bytes, which takes less memory than a tuple.
+        bitmap, found, numbers = shared.value, Counter(), {}
+
+        def rows(keys: list[bytes]) -> Iterator[pd.DataFrame]:
+            names = list(numbers)
+            for at in range(0, len(keys), CALL_PHRASES):
+                own = keys[at : at + CALL_PHRASES]
+                spoken = [k[4:] for k in own]
+                yield pd.DataFrame({
+                    "lang": [names[int.from_bytes(k[:4])] for k in own], "n_words": [p.count(b" ") + 1 if p else 0 for p in spoken],
+                    "phrase": spoken, "n": [found.pop(k) for k in own],
+                })
 
         for batch in batches:
             for texts, langs in portions(batch):
                 split = b" ".join(texts).translate(SPACED).split(b" ")
                 split = [w for w in split if w]
+                marks = [numbers.setdefault(x, len(numbers)).to_bytes(4) for x in langs]
                 for length, hashes, firsts, words in phrase_hashes(texts, langs):
                     if length == 1:
-                        for lang, n in zip(langs, words.counts.tolist()):
-                            found[lang, 0, b""] += n
+                        for mark, n in zip(marks, words.counts.tolist()):
+                            found[mark] += n
                     at = hashes >> np.uint64(64 - BITMAP_BITS)
                     firsts = firsts[(bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-                    found.update((langs[d], length, b" ".join(split[k : k + length])) for d, k in zip(words.text[firsts].tolist(), firsts.tolist()))
-                if len(found) >= HELD_PHRASES:
-                    yield rows()
-                    found.clear()
-        if found:
-            yield rows()
+                    found.update(marks[d] + b" ".join(split[k : k + length]) for d, k in zip(words.text[firsts].tolist(), firsts.tolist()))
+                if len(found) >= HELD_PHRASES:  # the more frequent half stays, since it is likely to come again
+                    middle = np.median(np.fromiter(found.values(), np.int64, len(found)))
+                    yield from rows([k for k, n in found.items() if n <= middle])
+        yield from rows(list(found))
 
     counted = docs.mapInPandas(count, "lang string, n_words int, phrase binary, n long")
     sums = counted.groupBy("lang", "n_words", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
