@@ -1,6 +1,7 @@
 """The word-pair model against plain code, and its judgement of made-up sentences."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from math import log
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 
 from varejo.llm import perplexity
+from varejo.llm.words import CHUNK_TEXTS, chunks
 
 KINDS = [[f"{start}{end}" for end in ("an", "el", "ir", "os", "um", "ya")] for start in ("b", "dr", "k", "m", "st", "v")]
 
@@ -99,3 +101,16 @@ def test_sketch_counts_different_words():
     for size in (1, 2, 5, 40, 1000):
         found = [perplexity.EXPECTED[int(np.bitwise_or.reduce(perplexity.marks(dice.integers(0, perplexity.WORDS, size, np.uint64)))).bit_count()] for _ in range(300)]
         assert 0.8 * size <= np.median(found) <= 1.25 * size
+
+
+def test_pairs_of_a_block_take_little_memory():
+    found = [np.random.default_rng(k).integers(0, 1 << 63, 100_000, np.uint64) for k in range(10)]
+    tracemalloc.start()
+    pairs = sum(len(perplexity.unpacked(own["pairs"])) for own in perplexity.pair_slices(found, 32))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs > 900_000 and not found and peak < 48 * 1_000_000
+
+
+def test_many_short_texts_are_cut_into_lists():
+    assert [len(x) for x in chunks([None] * 70_000)] == [CHUNK_TEXTS, 70_000 - CHUNK_TEXTS]

@@ -28,13 +28,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from varejo.llm.storage import stored
-from varejo.llm.words import AS_WRITTEN, LETTERS, Words, chunks, mixed, windows
+from varejo.llm.words import AS_WRITTEN, CHUNK_TEXTS, LETTERS, Words, chunks, mixed, windows
 
 WORD_BITS = 20
 WORDS, PAIRS = 1 << WORD_BITS, 1 << 2 * WORD_BITS
 #: An odd factor spreads pairs evenly over the hashes; its inverse gives them back.
 FACTOR = 0x9E3779B97F4A7C15 % PAIRS
 BACK = pow(FACTOR, -1, PAIRS)
+#: A pair found in a text is one number: 40 bits of hash, 18 for the text's place in its block, 6 for the mark.
+MARK_BITS, TEXT_BITS = 6, 18
+REST = np.uint64(MARK_BITS + TEXT_BITS)
 #: Bytes of text whose pairs are sorted together.
 BLOCK_BYTES = 16 << 20
 #: Bytes of all texts for each slice of the hashes, and for each task that scores slices.
@@ -122,29 +125,33 @@ def base_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
     }
 
 
+def pair_slices(found: list[np.ndarray], slices: int) -> Iterator[dict]:
+    """The distinct pairs of a block in each slice of the hashes that has any, and always in the first; found is emptied."""
+    every = np.concatenate(found)
+    found.clear()
+    every.sort()
+    begins = np.flatnonzero(np.append(True, every[1:] >> REST != every[:-1] >> REST)[: len(every)])
+    keys, ends = every[begins] >> REST, np.append(begins, len(every))
+    cuts = np.searchsorted(keys, np.arange(slices + 1, dtype=np.uint64) * np.uint64(PAIRS // slices))
+    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        if a < b or k == 0:
+            own = every[ends[a] : ends[b]]
+            before = np.uint64(1) << (own & np.uint64((1 << MARK_BITS) - 1))
+            yield {
+                "slice": k, "pairs": packed(np.diff(keys[a:b], prepend=np.uint64(0))),
+                "marks": packed(np.bitwise_or.reduceat(before, begins[a:b] - ends[a]) if a < b else before),
+                "times": packed(np.diff(ends[a : b + 1])), "texts": packed(own >> np.uint64(MARK_BITS) & np.uint64((1 << TEXT_BITS) - 1)), "documents": None,
+            }
+
+
 def pair_arrays(docs: DataFrame, slices: int) -> DataFrame:
     """The distinct pairs of each block of documents, a row per slice of the hashes.
 
     marks: those of the words before each pair; times: how often each pair occurs; texts: where; and, once per block, its documents.
     """
 
-    def block(number: int, rows: list[pd.DataFrame], found: list[tuple]) -> pd.DataFrame:
-        keys, before, texts = (np.concatenate(x) for x in zip(*found))
-        found.clear()
-        order = np.argsort(keys)
-        keys, before, texts = keys[order], np.uint64(1) << before[order].astype(np.uint64), texts[order]
-        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        before = np.bitwise_or.reduceat(before, begins) if len(keys) else begins
-        ends = np.append(begins, len(keys))
-        keys = keys[begins]
-        cuts = np.searchsorted(keys, np.arange(slices + 1, dtype=np.uint64) * np.uint64(PAIRS // slices))
-        out = []
-        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if a < b or k == 0:
-                out.append({
-                    "block": number, "slice": k, "pairs": packed(np.diff(keys[a:b], prepend=np.uint64(0))), "marks": packed(before[a:b]),
-                    "times": packed(np.diff(ends[a : b + 1])), "texts": packed(texts[ends[a] : ends[b]]), "documents": None,
-                })
+    def block(number: int, rows: list[pd.DataFrame], found: list[np.ndarray]) -> pd.DataFrame:
+        out = [{"block": number, **own} for own in pair_slices(found, slices)]
         kept = BytesIO()
         pd.concat(rows, ignore_index=True).to_feather(kept)
         out[0]["documents"] = kept.getvalue()
@@ -156,11 +163,11 @@ def pair_arrays(docs: DataFrame, slices: int) -> DataFrame:
             at = 0
             for part in chunks(batch.text):
                 keys, earlier, texts = word_pairs(part)
-                found.append((keys, mark_numbers(earlier), (texts + n).astype(np.uint32)))
+                found.append(keys << REST | (texts + n).astype(np.uint64) << np.uint64(MARK_BITS) | mark_numbers(earlier))
                 own = batch.iloc[at : at + len(part)][["doc_id", "lang"]].reset_index(drop=True)
                 rows.append(own.assign(**base_counts(part), spoken=np.bincount(texts, minlength=len(part))))
                 at, n, held = at + len(part), n + len(part), held + sum(map(len, part))
-                if held >= BLOCK_BYTES:
+                if held >= BLOCK_BYTES or n + CHUNK_TEXTS > 1 << TEXT_BITS:
                     yield block(number, rows, found)
                     number, rows, found, n, held = number + 1, [], [], 0, 0
         if found:
