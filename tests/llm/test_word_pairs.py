@@ -1,12 +1,15 @@
 """The word-pair model against plain code, and its judgement of made-up sentences."""
 
 import random
+import re
 import tracemalloc
 from collections import Counter, defaultdict
 from math import log
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from varejo.llm import perplexity
 from varejo.llm.words import CHUNK_TEXTS, chunks
@@ -114,3 +117,24 @@ def test_pairs_of_a_block_take_little_memory():
 
 def test_many_short_texts_are_cut_into_lists():
     assert [len(x) for x in chunks([None] * 70_000)] == [CHUNK_TEXTS, 70_000 - CHUNK_TEXTS]
+
+
+def worker_memory() -> dict[str, int]:
+    """Megabytes that each Python worker process holds."""
+    held = {}
+    for status in Path("/proc").glob("[0-9]*/status"):
+        try:
+            if b"pyspark.daemon" in (status.parent / "cmdline").read_bytes():
+                held[status.parent.name] = int(re.search(r"VmRSS:\s+(\d+)", status.read_text())[1]) >> 10
+        except (OSError, TypeError):  # the process ended meanwhile
+            continue
+    return held
+
+
+def test_idle_workers_keep_little_memory(spark):
+    text = F.expr("array_join(transform(sequence(1, 300), k -> hex(xxhash64(id, k))), ' ')")
+    docs = spark.range(0, 6000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), text.alias("text"))
+    before = worker_memory()
+    assert perplexity.pair_arrays(docs, 32).count() >= 32
+    # A new worker needs about 100 MB for its imports.
+    assert max(n - before.get(pid, 30) for pid, n in worker_memory().items()) < 160

@@ -22,6 +22,7 @@ from io import BytesIO
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from varejo.llm.storage import stored
 from varejo.llm.words import AS_WRITTEN, CHUNK_TEXTS, LETTERS, Words, chunks, mixed, windows
+from varejo.llm.workers import release_memory
 
 WORD_BITS = 20
 WORDS, PAIRS = 1 << WORD_BITS, 1 << 2 * WORD_BITS
@@ -49,6 +51,7 @@ WINDOW = 8
 LOWER, UPPER = 4.0, 4.0
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 RANKS = 16
+ARRAYS = pa.schema([("block", pa.int64()), ("slice", pa.int32()), *[(c, pa.binary()) for c in ("pairs", "marks", "times", "texts", "documents")]])
 
 
 def expected_words() -> np.ndarray:
@@ -130,17 +133,16 @@ def pair_slices(found: list[np.ndarray], slices: int) -> Iterator[dict]:
     every = np.concatenate(found)
     found.clear()
     every.sort()
-    begins = np.flatnonzero(np.append(True, every[1:] >> REST != every[:-1] >> REST)[: len(every)])
-    keys, ends = every[begins] >> REST, np.append(begins, len(every))
-    cuts = np.searchsorted(keys, np.arange(slices + 1, dtype=np.uint64) * np.uint64(PAIRS // slices))
+    cuts = np.append(np.searchsorted(every, np.arange(slices, dtype=np.uint64) * np.uint64(PAIRS // slices) << REST), len(every))
     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
         if a < b or k == 0:
-            own = every[ends[a] : ends[b]]
-            before = np.uint64(1) << (own & np.uint64((1 << MARK_BITS) - 1))
+            own = every[a:b]
+            pairs, before = own >> REST, np.uint64(1) << (own & np.uint64((1 << MARK_BITS) - 1))
+            begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
             yield {
-                "slice": k, "pairs": packed(np.diff(keys[a:b], prepend=np.uint64(0))),
-                "marks": packed(np.bitwise_or.reduceat(before, begins[a:b] - ends[a]) if a < b else before),
-                "times": packed(np.diff(ends[a : b + 1])), "texts": packed(own >> np.uint64(MARK_BITS) & np.uint64((1 << TEXT_BITS) - 1)), "documents": None,
+                "slice": k, "pairs": packed(np.diff(pairs[begins], prepend=np.uint64(0))),
+                "marks": packed(np.bitwise_or.reduceat(before, begins) if a < b else before),
+                "times": packed(np.diff(begins, append=len(own))), "texts": packed(own >> np.uint64(MARK_BITS) & np.uint64((1 << TEXT_BITS) - 1)), "documents": None,
             }
 
 
@@ -150,30 +152,34 @@ def pair_arrays(docs: DataFrame, slices: int) -> DataFrame:
     marks: those of the words before each pair; times: how often each pair occurs; texts: where; and, once per block, its documents.
     """
 
-    def block(number: int, rows: list[pd.DataFrame], found: list[np.ndarray]) -> pd.DataFrame:
+    def block(number: int, rows: list[pd.DataFrame], found: list[np.ndarray]) -> pa.RecordBatch:
         out = [{"block": number, **own} for own in pair_slices(found, slices)]
         kept = BytesIO()
         pd.concat(rows, ignore_index=True).to_feather(kept)
         out[0]["documents"] = kept.getvalue()
-        return pd.DataFrame(out)
+        return pa.RecordBatch.from_pylist(out, ARRAYS)
 
-    def arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, rows, found, n, held = TaskContext.get().partitionId() << 32, [], [], 0, 0
         for batch in batches:
             at = 0
-            for part in chunks(batch.text):
+            # Texts are decoded as they are needed, not a whole batch at once.
+            for part in chunks(text.as_py() for text in batch["text"]):
                 keys, earlier, texts = word_pairs(part)
                 found.append(keys << REST | (texts + n).astype(np.uint64) << np.uint64(MARK_BITS) | mark_numbers(earlier))
-                own = batch.iloc[at : at + len(part)][["doc_id", "lang"]].reset_index(drop=True)
+                own = batch.select(["doc_id", "lang"]).slice(at, len(part)).to_pandas()
                 rows.append(own.assign(**base_counts(part), spoken=np.bincount(texts, minlength=len(part))))
                 at, n, held = at + len(part), n + len(part), held + sum(map(len, part))
                 if held >= BLOCK_BYTES or n + CHUNK_TEXTS > 1 << TEXT_BITS:
                     yield block(number, rows, found)
                     number, rows, found, n, held = number + 1, [], [], 0, 0
+            del batch
+            release_memory()
         if found:
             yield block(number, rows, found)
+            release_memory()
 
-    return docs.select("doc_id", "lang", "text").filter("doc_id is not null").mapInPandas(arrays, "block long, slice int, pairs binary, marks binary, times binary, texts binary, documents binary")
+    return docs.select("doc_id", "lang", "text").filter("doc_id is not null").mapInArrow(arrays, "block long, slice int, pairs binary, marks binary, times binary, texts binary, documents binary")
 
 
 def by_slice(rows: Iterator[Row]) -> Iterator[pd.DataFrame]:
@@ -240,7 +246,7 @@ def count_words(arrays: RDD) -> np.ndarray:
     Each task adds up its slices, and tasks add up in a tree, so the driver gets a few rows of fixed size.
     """
 
-    def count(rows: Iterator[Row]) -> Iterator[bytes]:
+    def count(rows: Iterator[Row]) -> Iterator[list[bytes]]:
         sums = np.zeros((6, WORDS), np.int64)
         for own in by_slice(rows):
             keys, n, _ = evidence(own)
@@ -248,9 +254,14 @@ def count_words(arrays: RDD) -> np.ndarray:
             n = n[n > 0]
             for k, (words, weights) in enumerate([(first, n), (first[n == 1], None), (first[n == 2], None), (first[n > 2], None), (second, None), (np.minimum(n, 5), None)]):
                 sums[k] += np.bincount(words, weights, WORDS).astype(np.int64)
-        yield packed(sums.ravel())
+        yield [packed(own) for own in sums]
+        del sums
+        release_memory()
 
-    return unpacked(arrays.mapPartitions(count).treeReduce(lambda a, b: packed(unpacked(a) + unpacked(b)))).reshape(6, WORDS)
+    def add(some: list[bytes], more: list[bytes]) -> list[bytes]:
+        return [packed(unpacked(a) + unpacked(b)) for a, b in zip(some, more)]
+
+    return np.stack([unpacked(own) for own in arrays.mapPartitions(count).treeReduce(add)])
 
 
 MEASURES = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double, error double"
@@ -283,6 +294,7 @@ def measure(docs: DataFrame) -> DataFrame:
                     held[k] = found
         for block, (costs, squares) in sums.items():
             yield block, costs.tobytes(), squares.tobytes(), None
+        release_memory()
 
     def finish(own: pd.DataFrame) -> pd.DataFrame:
         rows = pd.read_feather(BytesIO(own.documents.dropna().iloc[0]))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
+
 #: A single space between two characters that are no white space. Byte-level pre-tokenizers
 #: start a new token at each such space, so texts may be encoded part by part.
 GAP = re.compile(r" (?<=\S )(?=\S)")
@@ -24,3 +27,15 @@ def kept(key: tuple, make: Callable[[], Any]) -> Any:
     if key not in objects:
         objects[key] = make()
     return objects[key]
+
+
+def release_memory() -> None:
+    """Give the memory that this process has freed back to the system.
+
+    Spark keeps idle workers for later tasks and starts others beside them for other kinds
+    of steps, so what idle ones hold on to is missing there.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
