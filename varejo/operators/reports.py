@@ -65,7 +65,7 @@ def monthly_sellout_by_brand(history: DataFrame) -> DataFrame:
 
 def history_key_conflicts(history: DataFrame) -> DataFrame:
     """History keys held by several rows (or rows of several batches)."""
-    keyed = history.select(*history_key(history), BATCH_COL).where(
+    keyed = history.select(*history_key(), BATCH_COL).where(
         F.col("_k_month").isNotNull() & F.col("_k_sku").isNotNull()
     )
     return (
